@@ -71,8 +71,6 @@ class ReportConfig:
     billing_type_labels: tuple[tuple[str, str], ...] = BILLING_TYPE_LABELS
     channel_tier_labels: tuple[tuple[str, str], ...] = CHANNEL_TIER_LABELS
     record_kind_labels: tuple[tuple[str, str], ...] = RECORD_KIND_LABELS
-    # Largest dimension (in rows) that is shipped whole to every task.
-    broadcast_row_limit: int = 1_000_000
 
     def at(self, as_of: dt.date) -> "ReportConfig":
         """The same parameters for another report date."""

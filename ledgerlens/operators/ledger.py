@@ -16,8 +16,11 @@ how the programme's ledger has always been reconciled.
 Scale notes. An order's row count is a grouped count with map-side combining, joined back to
 the rows on `order_id`; adaptive execution splits a hot order over several tasks, which a
 window over `order_id` could not do. The newest row of an override order is a `max` over a
-struct, also combined map-side. The city table is broadcast only after its size is checked;
-the user and profile lookups are left to Spark's size-based planning.
+struct, also combined map-side. Tables built from configuration (aliases, excluded cities)
+are broadcast explicitly, since their size is bounded by the configuration. The dimension
+lookups are left to Spark's size-based planning: a broadcast under
+`spark.sql.autoBroadcastJoinThreshold` or one that adaptive execution picks from measured
+sizes, else a sort-merge join that adaptive execution splits when a key is skewed.
 """
 
 from __future__ import annotations
@@ -26,7 +29,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.config import ReportConfig
 from ledgerlens.functions.expressions import (
@@ -37,7 +39,7 @@ from ledgerlens.functions.expressions import (
     live_predicate,
 )
 from ledgerlens.schemas import ENRICHED_COLUMNS, LEDGER_COLUMNS
-from ledgerlens.sources.tables import LedgerTables, broadcast_if_small
+from ledgerlens.sources.tables import LedgerTables, literal_table
 
 
 # ---------------------------------------------------------------------------------------
@@ -67,21 +69,17 @@ def split_orders(live: DataFrame, cfg: ReportConfig, order_col: str = "order_num
 # Dimensions
 # ---------------------------------------------------------------------------------------
 
-def _city_names(cities: DataFrame, cfg: ReportConfig) -> DataFrame:
-    return broadcast_if_small(cities, cfg.broadcast_row_limit)
-
-
 def alias_map(cities: DataFrame, cfg: ReportConfig) -> DataFrame:
     """(src_name, dst_name): cost-city aliases by name and by id, first entry winning.
 
     Its size is bounded by the number of configured aliases.
     """
     spark = cities.sparkSession
-    by_name = spark.createDataFrame(
-        [(i, s, d) for i, (s, d) in enumerate(cfg.city_aliases)],
+    by_name = literal_table(
+        spark, [(i, s, d) for i, (s, d) in enumerate(cfg.city_aliases)],
         "priority int, src_name string, dst_name string")
-    by_id = spark.createDataFrame(
-        [(len(cfg.city_aliases) + i, s, d) for i, (s, d) in enumerate(cfg.city_alias_ids)],
+    by_id = literal_table(
+        spark, [(len(cfg.city_aliases) + i, s, d) for i, (s, d) in enumerate(cfg.city_alias_ids)],
         "priority int, src_id bigint, dst_id bigint")
     src = cities.select(F.col("id").alias("src_id"), F.col("city_name").alias("src_name"))
     dst = cities.select(F.col("id").alias("dst_id"), F.col("city_name").alias("dst_name"))
@@ -109,7 +107,7 @@ def excluded_city_names(cities: DataFrame, cfg: ReportConfig) -> DataFrame:
     At most one row per configured name or id, since city ids are unique.
     """
     spark = cities.sparkSession
-    listed = spark.createDataFrame([(n,) for n in cfg.excluded_cities], "city_name string")
+    listed = literal_table(spark, [(n,) for n in cfg.excluded_cities], "city_name string")
     by_id = (cities.filter(F.col("id").isin(list(cfg.excluded_city_ids)))
              .select("city_name")) if cfg.excluded_city_ids else listed.limit(0)
     return listed.unionByName(by_id).filter(F.col("city_name").isNotNull()).distinct()
@@ -118,8 +116,8 @@ def excluded_city_names(cities: DataFrame, cfg: ReportConfig) -> DataFrame:
 def referrer_profile_dimension(profiles: DataFrame, cities: DataFrame,
                                cfg: ReportConfig) -> DataFrame:
     """(profile_openid, referrer_city, referrer_created_at): the profile's city, no aliases."""
-    c = _city_names(cities, cfg).select(F.col("id").alias("profile_city_id"),
-                                        F.col("city_name").alias("referrer_city"))
+    c = cities.select(F.col("id").alias("profile_city_id"),
+                      F.col("city_name").alias("referrer_city"))
     return (profiles.join(c, profiles.city_id == c.profile_city_id, "left")
             .select(F.col("openid").alias("profile_openid"), "referrer_city",
                     F.col("create_time").alias("referrer_created_at")))
@@ -137,7 +135,7 @@ def user_role(users: DataFrame, role: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 def attach_cost_city(live: DataFrame, cities: DataFrame, cfg: ReportConfig) -> DataFrame:
-    dim = cost_city_dimension(_city_names(cities, cfg), cfg)
+    dim = cost_city_dimension(cities, cfg)
     return (live.join(dim, live.reward_city_id == dim.cost_city_id, "left")
             .drop("cost_city_id")
             .withColumn("cost_city", F.coalesce(F.col("cost_city"), F.lit(""))))
@@ -282,11 +280,6 @@ def reconciled_ledger_by_window(enriched: DataFrame, cfg: ReportConfig) -> DataF
     return e.filter(keep).select(*LEDGER_COLUMNS)
 
 
-def _null_safe_equal(left: str, right: str, columns: tuple[str, ...]) -> Column:
-    return reduce(lambda a, b: a & b,
-                  [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
-
-
 def reconciliation_dropped_rows(enriched: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Enriched rows that reconciliation removes, each with its reason.
 
@@ -345,8 +338,3 @@ def acquisitions(ledger: DataFrame, cfg: ReportConfig) -> DataFrame:
     return ledger.filter(F.col("billing_type") == cfg.acquisition_label)
 
 
-def typed_empty(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "T")]

@@ -13,10 +13,17 @@ from ledgerlens.config import PROGRAMME, ReportConfig
 from ledgerlens.operators import audits as A
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import metrics as M
+from ledgerlens.operators import history as H
+from ledgerlens.plans.backfill import backfill
 from ledgerlens.plans.reports import (
     ReportPlan,
+    daily_run,
+    export_ledger,
+    sorted_ledger_export,
     unmatched_tracked_managers,
 )
+from ledgerlens.plans.runtime import output_root
+from ledgerlens.sources.sinks import read_report
 from ledgerlens.schemas import LEDGER_COLUMNS
 from ledgerlens.sources.tables import scan_tables
 
@@ -292,3 +299,56 @@ def referrer_profile_lookup_job(spark: SparkSession, location: str,
 
 def ledger_amounts_job(spark: SparkSession, location: str) -> DataFrame:
     return A.ledger_amounts(_live(spark, location)[1])
+
+
+# --- Runs that publish output ----------------------------------------------------------------
+
+def daily_report_run_job(spark: SparkSession, location: str,
+                         cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Publish the three reports under the report date; returns stage row counts."""
+    return daily_run(plan_for(spark, location, cfg), output_root(spark, "daily_reports", location))
+
+
+def sorted_ledger_export_job(spark: SparkSession, location: str,
+                             cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Write the order-time-sorted ledger under the report date and return it, sorted."""
+    p = plan_for(spark, location, cfg)
+    root = output_root(spark, "ledger_export", location)
+    export_ledger(p.reconciled, root, cfg.report_date)
+    written = read_report(spark, root, "ledger_detail", cfg.report_date)
+    return sorted_ledger_export(written)
+
+
+# --- Report-date ranges ---------------------------------------------------------------------
+
+def _report_month(cfg: ReportConfig) -> tuple:
+    import datetime as dt
+
+    first = cfg.as_of.replace(day=1)
+    last = (first + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+    return first, last
+
+
+def manager_kpi_history_job(spark: SparkSession, location: str,
+                            cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Manager KPIs for every report date of the report month."""
+    p = plan_for(spark, location, cfg)
+    first, last = _report_month(cfg)
+    return H.manager_kpi_history(p.scoped, p.home_city, cfg, first, last)
+
+
+def city_report_history_job(spark: SparkSession, location: str,
+                            cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """The city report for every report date of the report month."""
+    return H.city_report_history(manager_kpi_history_job(spark, location, cfg))
+
+
+def report_backfill_job(spark: SparkSession, location: str,
+                        cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Daily reports for every date of the report month and the month before it."""
+    import datetime as dt
+
+    first, last = _report_month(cfg)
+    first = (first - dt.timedelta(days=1)).replace(day=1)
+    return backfill(plan_for(spark, location, cfg), output_root(spark, "report_backfill", location),
+                    first, last)

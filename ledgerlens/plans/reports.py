@@ -20,7 +20,7 @@ from ledgerlens.operators import metrics as M
 from ledgerlens.plans.runtime import materialize
 from ledgerlens.schemas import KPI_COLUMNS
 from ledgerlens.sources.sinks import report_path, write_report
-from ledgerlens.sources.tables import LedgerTables
+from ledgerlens.sources.tables import LedgerTables, literal_table
 
 
 class ReportPlan:
@@ -66,8 +66,8 @@ class ReportPlan:
             return self.tables.tracked_managers.select("manager_name")
         if self.cfg.manager_allowlist is not None:
             spark = self.tables.reward_ledger.sparkSession
-            return spark.createDataFrame([(n,) for n in self.cfg.manager_allowlist],
-                                         "manager_name string")
+            return literal_table(spark, [(n,) for n in self.cfg.manager_allowlist],
+                                 "manager_name string")
         return None
 
     def city_report(self) -> DataFrame:

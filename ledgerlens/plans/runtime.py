@@ -36,3 +36,34 @@ def materialize(df: DataFrame) -> DataFrame:
 def release(df: DataFrame) -> None:
     if df.storageLevel != StorageLevel.NONE:
         df.unpersist()
+
+
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
+def output_root(spark: SparkSession, name: str, source: str = "") -> str:
+    """Folder for a job's published output: `<root>/<name>-<digest of source>`.
+
+    The root is the session setting `ledgerlens.output.root`, else a folder inside the
+    session's checkpoint folder. Only a local-mode session without either falls back to a
+    fresh temporary folder, kept for the life of the session. Output of different input
+    locations never shares a folder.
+    """
+    import hashlib
+
+    root = spark.conf.get("ledgerlens.output.root", None)
+    if not root:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            root = configured.rstrip("/") + "/ledgerlens-output"
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set ledgerlens.output.root to a shared folder for job output")
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            import tempfile
+
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="ledgerlens-output-")
+        root = _LOCAL_ROOTS[app]
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/{name}-{digest}"

@@ -91,16 +91,11 @@ def tables_from_frames(reward_ledger: DataFrame, app_users: DataFrame,
     )
 
 
-_SMALL: dict[int, bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int) -> DataFrame:
-    """Mark `df` for broadcast only after counting that it holds at most `row_limit` rows.
-
-    Beyond the limit the join is left to Spark's own planning (sort-merge, or a broadcast
-    that adaptive execution picks from measured sizes). The answer is remembered per frame.
-    """
-    key = id(df)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(row_limit + 1).count() <= row_limit
-    return F.broadcast(df) if _SMALL[key] else df
+def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of configuration values, planned as a local relation."""
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(r, fields)])
+               for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

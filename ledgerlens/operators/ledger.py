@@ -237,7 +237,7 @@ def cancellation_flags(enriched: DataFrame, cfg: ReportConfig) -> DataFrame:
                         .otherwise(1).cast("int")))
 
 
-def _latest_key(columns: tuple[str, ...]) -> Column:
+def latest_key(columns: tuple[str, ...]) -> Column:
     """Newest first; NULL times lose; remaining ties fall to the other columns."""
     return F.struct(F.col("ordered_at").isNotNull().alias("has_time"),
                     *[F.col(c) for c in ("ordered_at",) + tuple(
@@ -250,7 +250,7 @@ def latest_per_order(rows: DataFrame, columns: tuple[str, ...] = ENRICHED_COLUMN
     Ties on the time are broken by the remaining columns, so the choice does not depend on
     partitioning or row order.
     """
-    best = rows.groupBy("order_id").agg(F.max(_latest_key(columns)).alias("best"))
+    best = rows.groupBy("order_id").agg(F.max(latest_key(columns)).alias("best"))
     return best.select(*[F.col(f"best.{c}").alias(c) for c in columns])
 
 
@@ -271,7 +271,7 @@ def reconciled_ledger_by_window(enriched: DataFrame, cfg: ReportConfig) -> DataF
     from pyspark.sql import Window
 
     w = Window.partitionBy("order_id")
-    ordered = w.orderBy(F.desc(_latest_key(ENRICHED_COLUMNS)))
+    ordered = w.orderBy(F.desc(latest_key(ENRICHED_COLUMNS)))
     e = (enriched.filter(F.col("order_id").isNotNull())
          .withColumn("n", F.count(F.lit(1)).over(w))
          .withColumn("rn", F.row_number().over(ordered)))

@@ -79,8 +79,8 @@ def backfill(plan: ReportPlan, root: str, first: dt.date, last: dt.date,
     spark = plan.tables.reward_ledger.sparkSession
     run_id = run_id or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     root = root.rstrip("/")
-    pending = [d for d in _dates(first, last)
-               if d in set(rerun) or d not in finished_dates(spark, root, first, last)]
+    finished = finished_dates(spark, root, first, last)
+    pending = [d for d in _dates(first, last) if d in set(rerun) or d not in finished]
     months = sorted({d.replace(day=1) for d in pending})
     for month in months:
         days = [d for d in pending if d.replace(day=1) == month]

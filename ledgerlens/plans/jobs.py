@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import PROGRAMME, ReportConfig
+from ledgerlens.operators import approx as AP
 from ledgerlens.operators import audits as A
+from ledgerlens.operators import chains as CH
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators import history as H
@@ -24,6 +26,8 @@ from ledgerlens.plans.reports import (
 )
 from ledgerlens.plans.runtime import output_root
 from ledgerlens.sources.sinks import read_report
+from ledgerlens.streaming import metrics as SM
+from ledgerlens.streaming.reconcile import StreamLayout, run_reconciliation
 from ledgerlens.schemas import LEDGER_COLUMNS
 from ledgerlens.sources.tables import scan_tables
 
@@ -352,3 +356,61 @@ def report_backfill_job(spark: SparkSession, location: str,
     first = (first - dt.timedelta(days=1)).replace(day=1)
     return backfill(plan_for(spark, location, cfg), output_root(spark, "report_backfill", location),
                     first, last)
+
+
+# --- Streaming ------------------------------------------------------------------------------
+
+def _streamed(spark: SparkSession, location: str, cfg: ReportConfig):
+    """Run the streaming reconciliation over the ledger files under `location`."""
+    tables = scan_tables(spark, location)
+    layout = StreamLayout(output_root(spark, "streaming_reconciliation", location))
+    current = run_reconciliation(tables, f"{location.rstrip('/')}/reward_ledger*.parquet",
+                                 layout, cfg)
+    return tables, current
+
+
+def streaming_reconciled_ledger_job(spark: SparkSession, location: str,
+                                    cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    return _streamed(spark, location, cfg)[1]
+
+
+def streaming_manager_kpis_job(spark: SparkSession, location: str,
+                               cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    tables, current = _streamed(spark, location, cfg)
+    return SM.manager_kpis(current, tables, cfg)
+
+
+def streaming_daily_new_invitees_job(spark: SparkSession, location: str,
+                                     cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    tables, current = _streamed(spark, location, cfg)
+    return SM.daily_new_invitees(current, tables, cfg)
+
+
+def streaming_referrer_lifetime_job(spark: SparkSession, location: str,
+                                    cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    tables, current = _streamed(spark, location, cfg)
+    return SM.referrer_lifetime(current, tables, cfg)
+
+
+# --- Estimates and chains ---------------------------------------------------------------------
+
+def approx_manager_new_invitees_job(spark: SparkSession, location: str,
+                                    cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    return AP.approx_manager_new_invitees(plan_for(spark, location, cfg).scoped, cfg)
+
+
+def approx_city_new_invitees_job(spark: SparkSession, location: str,
+                                 cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    p = plan_for(spark, location, cfg)
+    return AP.approx_city_new_invitees(p.scoped, p.home_city, cfg)
+
+
+def approx_referrer_lifetime_invitees_job(spark: SparkSession, location: str,
+                                          cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    return AP.approx_referrer_lifetime_invitees(plan_for(spark, location, cfg).scoped, cfg)
+
+
+def referral_chains_job(spark: SparkSession, location: str,
+                        cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Downstream acquisitions per referrer over three generations of referrals."""
+    return CH.referral_chains(plan_for(spark, location, cfg).scoped, cfg, generations=3)

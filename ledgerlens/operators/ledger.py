@@ -13,10 +13,12 @@ Row counts per order are taken after the lookups, so a user id stored twice in `
 doubles the row and turns a lone row into a two-row order. That is kept on purpose: it is
 how the programme's ledger has always been reconciled.
 
-Scale notes. An order's row count is a grouped count with map-side combining, joined back to
-the rows on `order_id`; adaptive execution splits a hot order over several tasks, which a
-window over `order_id` could not do. The newest row of an override order is a `max` over a
-struct, also combined map-side. Tables built from configuration (aliases, excluded cities)
+Scale notes. Reconciliation reads the enriched ledger twice and joins nothing back: the
+clean adjustments are a filter, and the one other row an order may keep comes from a single
+aggregation per `order_id` (row count, lone candidate, newest override row) that Spark
+combines map-side, so a hot order is reduced in every task before the shuffle, which a window
+over `order_id` could not do. The per-row audit (`cancellation_flags`) joins grouped counts
+back on `order_id`, where adaptive execution splits a skewed order. Tables built from configuration (aliases, excluded cities)
 are broadcast explicitly, since their size is bounded by the configuration. The dimension
 lookups are left to Spark's size-based planning: a broadcast under
 `spark.sql.autoBroadcastJoinThreshold` or one that adaptive execution picks from measured
@@ -254,9 +256,59 @@ def latest_per_order(rows: DataFrame, columns: tuple[str, ...] = ENRICHED_COLUMN
     return best.select(*[F.col(f"best.{c}").alias(c) for c in columns])
 
 
+def order_state(enriched: DataFrame, cfg: ReportConfig,
+                columns: tuple[str, ...] = LEDGER_COLUMNS) -> DataFrame:
+    """Per order: its row count, its only candidate that is not a clean adjustment, and the
+    newest row if it is an override order.
+
+    One aggregation keyed by `order_id`, combined map-side, so every order costs one row
+    of state however many rows it has. `lone` matters only when the count is 1.
+    """
+    clean = F.coalesce(clean_adjustment(cfg), F.lit(False))
+    is_override = override_predicate("order_id", cfg)
+    return (enriched.filter(F.col("order_id").isNotNull())
+            .groupBy("order_id").agg(
+                F.count(F.lit(1)).alias("n"),
+                F.max(F.when(~is_override & ~clean, F.struct(*columns))).alias("lone"),
+                F.max(F.when(is_override, latest_key(ENRICHED_COLUMNS))).alias("latest")))
+
+
+def kept_order_row(state: DataFrame, cfg: ReportConfig,
+                   columns: tuple[str, ...] = LEDGER_COLUMNS) -> DataFrame:
+    """(order_id, row): the row an order keeps besides its clean adjustments, else NULL.
+
+    An override order keeps its newest row; a regular order of one row keeps that row.
+    """
+    latest_row = F.struct(*[F.col(f"latest.{c}").alias(c) for c in columns])
+    row = (F.when(override_predicate("order_id", cfg), latest_row)
+           .when(F.col("n") == 1, F.col("lone")))
+    return state.select("order_id", row.alias("row"))
+
+
+def clean_regular_rows(enriched: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Keyword-free adjustments of regular orders: they survive whatever else the order holds."""
+    return regular_rows(enriched, cfg).filter(F.coalesce(clean_adjustment(cfg), F.lit(False)))
+
+
 def reconciled_ledger(enriched: DataFrame, cfg: ReportConfig,
                       columns: tuple[str, ...] = LEDGER_COLUMNS) -> DataFrame:
-    """Apply the order rules to the enriched ledger (19 columns, repeats kept)."""
+    """Apply the order rules to the enriched ledger (19 columns, repeats kept).
+
+    The surviving rows are the clean adjustments of regular orders, selected by a filter,
+    plus at most one more row per order (its lone row, or an override order's newest row),
+    taken from one map-side-combined aggregation per order. Nothing is joined back.
+    """
+    kept = (kept_order_row(order_state(enriched, cfg, columns), cfg, columns)
+            .filter(F.col("row").isNotNull()).select("row.*"))
+    return clean_regular_rows(enriched, cfg).select(*columns).unionByName(kept)
+
+
+def reconciled_ledger_by_flags(enriched: DataFrame, cfg: ReportConfig,
+                               columns: tuple[str, ...] = LEDGER_COLUMNS) -> DataFrame:
+    """The same rules through the per-row cancellation flags of `cancellation_flags`.
+
+    Kept as a second statement of the rules; it joins the order counts back to every row.
+    """
     flagged = cancellation_flags(enriched, cfg).filter(F.col("flag") == 0)
     latest = latest_per_order(override_rows(enriched, cfg))
     return flagged.select(*columns).unionByName(latest.select(*columns))

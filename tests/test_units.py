@@ -146,3 +146,19 @@ def test_scan_fails_on_a_value_that_cannot_take_its_type(spark):
     ).withColumn("reward", F.lit("not a number"))
     with pytest.raises(Exception, match="cannot be read as bigint"):
         conform(bad, REWARD_LEDGER, "reward_ledger").collect()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_three_statements_of_the_order_rules_agree(spark, folder):
+    from ledgerlens.config import PROGRAMME
+    from ledgerlens.operators import ledger as L
+    from ledgerlens.sources.tables import scan_tables
+    from ledgerlens.testing import normalized_rows
+    from tests.conftest import data_path
+
+    cfg = PROGRAMME
+    enriched = L.enriched_ledger(scan_tables(spark, data_path(folder)), cfg).cache()
+    grouped = normalized_rows(L.reconciled_ledger(enriched, cfg).collect())
+    assert grouped == normalized_rows(L.reconciled_ledger_by_flags(enriched, cfg).collect())
+    assert grouped == normalized_rows(L.reconciled_ledger_by_window(enriched, cfg).collect())
+    enriched.unpersist()

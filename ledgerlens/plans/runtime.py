@@ -1,14 +1,19 @@
 """Materializing shared intermediate results.
 
-A frame that several outputs read is cut from its lineage once. With a checkpoint folder
-configured on the session (`spark.checkpoint.dir`, a shared, fault-tolerant location on a
-cluster) the frame is checkpointed there, so a lost executor never forces a recomputation
-from the raw tables. Without one it is persisted to memory and disk, which Spark recomputes
-from lineage if an executor is lost.
+A frame that several outputs read is computed once and cut from its lineage. With a
+checkpoint folder configured on the session (`spark.checkpoint.dir`, a shared,
+fault-tolerant location on a cluster) the frame is written there as a Parquet table and read
+back, so a lost executor never forces a recomputation from the raw tables. Parquet rather
+than an RDD checkpoint: the table is compressed and columnar, and every reader prunes it to
+the columns it uses and pushes its filters into the scan. Without a checkpoint folder the
+frame is persisted to memory and disk, which Spark recomputes from lineage if an executor is
+lost. Written frames are left in place for the life of the folder, as RDD checkpoints are.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +33,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once for several readers; see the module notes."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        path = f"{folder.rstrip('/')}/ledgerlens-frames/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -64,11 +64,26 @@ def read_table(spark: SparkSession, location: str, name: str,
     return conform(spark.read.format(fmt).load(path), INPUT_SCHEMAS[name], name)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores over all of them.
+
+    A ledger stored as a few files of few row groups would otherwise run every step before
+    the first shuffle (filters, broadcast lookups, partial aggregates) in that many tasks. A
+    scan of many files already has enough splits and is returned as it is, so the extra
+    round-robin shuffle happens only where the input is small. Filters and column pruning
+    still reach the file scan below the shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scan_tables(spark: SparkSession, location: str, fmt: str = "parquet",
                 with_tracked: bool = True) -> LedgerTables:
     """Read and check the ledger tables stored under `location`."""
     return LedgerTables(
-        reward_ledger=read_table(spark, location, "reward_ledger", fmt),
+        reward_ledger=spread_small_scan(read_table(spark, location, "reward_ledger", fmt)),
         app_users=read_table(spark, location, "app_users", fmt),
         referrer_profiles=read_table(spark, location, "referrer_profiles", fmt),
         city_settings=read_table(spark, location, "city_settings", fmt),

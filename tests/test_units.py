@@ -162,3 +162,13 @@ def test_three_statements_of_the_order_rules_agree(spark, folder):
     assert grouped == normalized_rows(L.reconciled_ledger_by_flags(enriched, cfg).collect())
     assert grouped == normalized_rows(L.reconciled_ledger_by_window(enriched, cfg).collect())
     enriched.unpersist()
+
+
+def test_small_scans_are_spread_and_large_ones_left_alone(spark):
+    from ledgerlens.sources.tables import spread_small_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread_small_scan(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert spread_small_scan(many) is many

@@ -246,3 +246,35 @@ def null_key_rows(scoped: DataFrame, cfg: ReportConfig) -> DataFrame:
                  F.col("no_manager_name").alias("row_count")),
         F.struct(F.lit("incomplete_referrer").alias("reason"),
                  F.col("incomplete_referrer").alias("row_count")))).alias("r")).select("r.*")
+
+
+def invitee_first_touch(scoped: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Each new customer's first acquisition: when, in which order, by whom, under whom.
+
+    Over acquisition rows with an invitee and an order time. The earliest row wins; a tie on
+    the time goes to the smallest order number, then to a known referrer and manager before
+    a missing one, then to the smallest ids. It is one `min` over a struct per invitee,
+    combined map-side, so an invitee acquired many times is reduced in every task before
+    the shuffle.
+    """
+    rows = drop_null_keys(scoped.filter(is_acquisition(cfg)), ["invitee_id", "ordered_at"])
+    key = F.struct("ordered_at", "order_id",
+                   F.col("referrer_id").isNull().alias("no_referrer"), "referrer_id",
+                   F.col("manager_name").isNull().alias("no_manager"), "manager_name")
+    first = rows.groupBy("invitee_id").agg(F.min(key).alias("f"))
+    return first.select("invitee_id", F.col("f.ordered_at").alias("first_acquired_at"),
+                        F.col("f.order_id").alias("order_id"),
+                        F.col("f.referrer_id").alias("referrer_id"),
+                        F.col("f.manager_name").alias("manager_name"))
+
+
+def first_touch_manager_new_invitees(scoped: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Per manager: customers whose first acquisition ever fell this month to date under them.
+
+    Unlike the month-to-date new invitees, a customer counts for one manager only, and not
+    at all when they had been acquired before the month began.
+    """
+    first = invitee_first_touch(scoped, cfg)
+    fresh = first.filter(in_range("first_acquired_at", cfg.month_start, cfg.today))
+    return (drop_null_keys(fresh, ["manager_name"]).groupBy("manager_name")
+            .agg(F.count(F.lit(1)).alias("first_touch_new")))

@@ -22,9 +22,8 @@ from ledgerlens.operators.history import (
     referrer_report_history,
 )
 from ledgerlens.plans.reports import REPORTS, ReportPlan
-from ledgerlens.plans.runtime import materialize, release
 from ledgerlens.schemas import KPI_COLUMNS
-from ledgerlens.sources.sinks import write_report, write_report_dates
+from ledgerlens.sources.sinks import read_report, write_report, write_report_dates
 
 LOG = "_backfill_log"
 LOG_SCHEMA = "report_date date, report string, row_count bigint, run_id string"
@@ -96,25 +95,31 @@ def backfill(plan: ReportPlan, root: str, first: dt.date, last: dt.date,
 
 def _write_month(plan: ReportPlan, root: str, days: list[dt.date], fmt: str,
                  run_id: str) -> None:
+    """Write the three reports of `days` (one month), then log the dates as finished.
+
+    Each report is written once for all its dates and its row counts per date are read
+    back from the written folders, so nothing is computed twice or staged elsewhere.
+    """
     spark = plan.tables.reward_ledger.sparkSession
     history = report_history(plan, min(days), max(days))
+    stamps = [d.strftime("%Y%m%d") for d in days]
     counts = []
     for name in REPORTS:
         df = history[name].filter(F.col("as_of").isin(days))
         if name == "referrer_report":
             df = df.withColumn("referrer_created_at", format_day("referrer_created_at"))
-        df = materialize(df.withColumn("report_date", F.date_format("as_of", "yyyyMMdd"))
-                         .drop("as_of"))
-        per_date = {r.report_date: r.n for r in
-                    df.groupBy("report_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+        df = df.withColumn("report_date", F.date_format("as_of", "yyyyMMdd")).drop("as_of")
         write_report_dates(df, root, name, fmt=fmt)
+        written = read_report(spark, root, name, fmt=fmt)
+        stamp_col = F.col("report_date").cast("string")
+        per_date = {r.stamp: r.n for r in written.filter(stamp_col.isin(stamps))
+                    .groupBy(stamp_col.alias("stamp")).agg(F.count(F.lit(1)).alias("n"))
+                    .collect()}
         empty = df.limit(0).drop("report_date")
-        for d in days:
-            stamp = d.strftime("%Y%m%d")
+        for d, stamp in zip(days, stamps):
             if stamp not in per_date:
                 # No rows for this date: replace any earlier output with an empty report.
                 write_report(empty, root, name, stamp, fmt)
             counts.append((d, name, int(per_date.get(stamp, 0)), run_id))
-        release(df)
     spark.createDataFrame(counts, LOG_SCHEMA).coalesce(1).write.mode("append") \
         .parquet(f"{root}/{LOG}")

@@ -179,6 +179,18 @@ def daily_manager_new_invitees_job(spark: SparkSession, location: str,
     return M.daily_manager_new_invitees(plan_for(spark, location, cfg).scoped, cfg)
 
 
+def invitee_first_touch_job(spark: SparkSession, location: str,
+                            cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Each new customer's first acquisition, for attribution without double counting."""
+    return M.invitee_first_touch(plan_for(spark, location, cfg).scoped, cfg)
+
+
+def first_touch_manager_new_invitees_job(spark: SparkSession, location: str,
+                                         cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Per manager: customers first acquired this month to date under that manager."""
+    return M.first_touch_manager_new_invitees(plan_for(spark, location, cfg).scoped, cfg)
+
+
 def invitees_under_several_managers_job(spark: SparkSession, location: str,
                                         cfg: ReportConfig = PROGRAMME) -> DataFrame:
     return M.invitees_under_several_managers(plan_for(spark, location, cfg).scoped, cfg)

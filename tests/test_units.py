@@ -172,3 +172,30 @@ def test_small_scans_are_spread_and_large_ones_left_alone(spark):
     assert spread_small_scan(one).rdd.getNumPartitions() == cores
     many = spark.range(100).repartition(cores * 2)
     assert spread_small_scan(many) is many
+
+
+def test_first_touch_credits_each_customer_once(spark):
+    from ledgerlens.operators import ledger as L
+    from ledgerlens.operators import metrics as M
+
+    cfg = ReportConfig(as_of=dt.date(2024, 3, 15))
+    rows = [
+        reward("a1", "r1", "i1", "m1", "2024-02-20 00:00:00"),  # i1 first touched last month
+        reward("a2", "r2", "i1", "m2", "2024-03-05 00:00:00"),
+        reward("b2", "r2", "i2", "m2", "2024-03-06 00:00:00"),  # same time: smaller order wins
+        reward("b1", "r1", "i2", "m1", "2024-03-06 00:00:00"),
+        reward("c1", None, "i3", "m1", "2024-03-07 00:00:00"),  # no referrer, still counted
+        reward("d1", "r1", "i4", "m1", "2024-03-08 00:00:00", order_type="RENEWAL"),
+        reward("e1", "r1", "i5", "m1", "2024-03-15 00:00:00"),  # report day: not yet
+        reward("f1", "r1", None, "m1", "2024-03-09 00:00:00"),  # no invitee
+    ]
+    t = build_tables(spark, rows, USERS + [("m2", "MgrB", "q2")], [], [(1, "Alpha")])
+    enriched = L.enriched_ledger(t, cfg)
+    scoped = L.reconciled_ledger(enriched, cfg)
+    first = {r.invitee_id: (r.order_id, r.referrer_id)
+             for r in M.invitee_first_touch(scoped, cfg).collect()}
+    assert first == {"i1": ("a1", "r1"), "i2": ("b1", "r1"), "i3": ("c1", None),
+                     "i5": ("e1", "r1")}
+    counts = {r.manager_name: r.first_touch_new
+              for r in M.first_touch_manager_new_invitees(scoped, cfg).collect()}
+    assert counts == {"MgrA": 2}

@@ -40,6 +40,7 @@ from ledgerlens.functions.expressions import (
     label_codes,
     live_predicate,
 )
+from ledgerlens.plans.runtime import materialize
 from ledgerlens.schemas import ENRICHED_COLUMNS, LEDGER_COLUMNS
 from ledgerlens.sources.tables import LedgerTables, literal_table
 
@@ -143,12 +144,32 @@ def attach_cost_city(live: DataFrame, cities: DataFrame, cfg: ReportConfig) -> D
             .withColumn("cost_city", F.coalesce(F.col("cost_city"), F.lit(""))))
 
 
+def present_users(users: DataFrame, rows: DataFrame, role: str, key: str) -> DataFrame:
+    """The `role` projection of app_users narrowed to ids that occur in `rows[key]`, written
+    out so that its measured size decides the join.
+
+    Managers are few however large the ledger grows, so their narrowed table is broadcast
+    under Spark's size threshold; a large one is joined by sort-merge as before.
+    """
+    ids = (rows.select(F.col(key).alias(f"{role}_key"))
+           .filter(F.col(f"{role}_key").isNotNull()).distinct())
+    return materialize(user_role(users, role).join(ids, f"{role}_key", "left_semi"))
+
+
 def attach_user_roles(live: DataFrame, users: DataFrame) -> DataFrame:
-    """Invitee, referrer and manager names and phones; a repeated user id repeats rows."""
+    """Invitee, manager and referrer names and phones; a repeated user id repeats rows.
+
+    The referrer lookup comes last, so its output stays partitioned by referrer id for the
+    profile lookup that usually follows on the same key. The manager lookup reads only the
+    managers present (see `present_users`), except on a stream.
+    """
     out = live
-    for role, key in (("invitee", "invitee_openid"), ("referrer", "openid"),
-                      ("manager", "biz_manager")):
-        dim = user_role(users, role)
+    for role, key in (("invitee", "invitee_openid"), ("manager", "biz_manager"),
+                      ("referrer", "openid")):
+        if role == "manager" and not live.isStreaming:
+            dim = present_users(users, live, role, key)
+        else:
+            dim = user_role(users, role)
         out = out.join(dim, out[key] == dim[f"{role}_key"], "left").drop(f"{role}_key")
     return out
 

@@ -278,3 +278,23 @@ def first_touch_manager_new_invitees(scoped: DataFrame, cfg: ReportConfig) -> Da
     fresh = first.filter(in_range("first_acquired_at", cfg.month_start, cfg.today))
     return (drop_null_keys(fresh, ["manager_name"]).groupBy("manager_name")
             .agg(F.count(F.lit(1)).alias("first_touch_new")))
+
+
+def first_touch_city_report(scoped: DataFrame, home_city: DataFrame,
+                            cfg: ReportConfig) -> DataFrame:
+    """Per home city: customers first acquired yesterday and this month to date under a
+    manager of that city, each customer counted once, largest month-to-date first.
+
+    Every city of the manager home-city table appears, with zeros when nobody was first
+    acquired there.
+    """
+    first = invitee_first_touch(scoped, cfg)
+    yd = in_range("first_acquired_at", cfg.yesterday, cfg.today)
+    mtd = in_range("first_acquired_at", cfg.month_start, cfg.today)
+    per_manager = (drop_null_keys(first.filter(yd | mtd), ["manager_name"])
+                   .groupBy("manager_name")
+                   .agg(F.count(F.when(yd, 1)).alias("yd"), F.count(F.when(mtd, 1)).alias("mtd")))
+    per_city = (home_city.join(per_manager, "manager_name", "left").groupBy("city")
+                .agg(zero_fill(F.sum("yd")).alias("yd_first_touch_new"),
+                     zero_fill(F.sum("mtd")).alias("mtd_first_touch_new")))
+    return per_city.orderBy(F.desc("mtd_first_touch_new"), F.asc("city"))

@@ -191,6 +191,13 @@ def first_touch_manager_new_invitees_job(spark: SparkSession, location: str,
     return M.first_touch_manager_new_invitees(plan_for(spark, location, cfg).scoped, cfg)
 
 
+def first_touch_city_report_job(spark: SparkSession, location: str,
+                                cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Per home city: yesterday and month-to-date customers credited once, by first touch."""
+    p = plan_for(spark, location, cfg)
+    return M.first_touch_city_report(p.scoped, p.home_city, cfg)
+
+
 def invitees_under_several_managers_job(spark: SparkSession, location: str,
                                         cfg: ReportConfig = PROGRAMME) -> DataFrame:
     return M.invitees_under_several_managers(plan_for(spark, location, cfg).scoped, cfg)

@@ -199,3 +199,6 @@ def test_first_touch_credits_each_customer_once(spark):
     counts = {r.manager_name: r.first_touch_new
               for r in M.first_touch_manager_new_invitees(scoped, cfg).collect()}
     assert counts == {"MgrA": 2}
+    # Nobody has a referrer profile here, so both managers sit in the unknown city.
+    report = M.first_touch_city_report(scoped, M.manager_home_city(scoped, cfg), cfg).collect()
+    assert [tuple(r) for r in report] == [(cfg.unknown_city, 0, 2)]

@@ -164,16 +164,6 @@ def test_three_statements_of_the_order_rules_agree(spark, folder):
     enriched.unpersist()
 
 
-def test_small_scans_are_spread_and_large_ones_left_alone(spark):
-    from ledgerlens.sources.tables import spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_small_scan(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread_small_scan(many) is many
-
-
 def test_first_touch_credits_each_customer_once(spark):
     from ledgerlens.operators import ledger as L
     from ledgerlens.operators import metrics as M

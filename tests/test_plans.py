@@ -66,3 +66,23 @@ def test_amounts_read_only_the_needed_columns(tables):
 def test_reports_read_the_checkpointed_ledger_not_the_raw_file(spark, tables):
     text = plan_text(ReportPlan(tables, PROGRAMME).city_report())
     assert "reward_ledger.parquet" not in text, text
+
+
+def test_manager_lookup_stays_broadcast_when_users_outgrow_the_threshold(spark):
+    """With app_users (2 MB at sf0.1) over the broadcast threshold, as on a cluster, the
+    invitee and referrer lookups are sort-merge joins but the managers present are few and
+    their lookup is still broadcast."""
+    tables = scan_tables(spark, data_path("sf0.1"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(500 * 1024))
+    try:
+        text = plan_text(L.enriched_ledger(tables, PROGRAMME))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    details = text.split("\n\n(")
+    broadcast = [d for d in details if d.split("\n", 1)[0].split(") ", 1)[-1]
+                 .startswith("BroadcastHashJoin")]
+    merge = [d for d in details if d.split("\n", 1)[0].split(") ", 1)[-1]
+             .startswith("SortMergeJoin")]
+    assert any("biz_manager" in d.split("Right keys")[0] for d in broadcast), text
+    assert any("invitee_openid" in d for d in merge) and any("openid" in d for d in merge), text

@@ -47,7 +47,8 @@ def live_ledger_rows_job(spark: SparkSession, location: str) -> DataFrame:
     return L.live_rows(plan_for(spark, location).tables.reward_ledger)
 
 
-def split_orders_job(spark: SparkSession, location: str, cfg: ReportConfig = PROGRAMME) -> DataFrame:
+def split_orders_job(spark: SparkSession, location: str,
+                     cfg: ReportConfig = PROGRAMME) -> DataFrame:
     p = plan_for(spark, location, cfg)
     return L.split_orders(L.live_rows(p.tables.reward_ledger), cfg)
 
@@ -329,14 +330,15 @@ def ledger_amounts_job(spark: SparkSession, location: str) -> DataFrame:
 def daily_report_run_job(spark: SparkSession, location: str,
                          cfg: ReportConfig = PROGRAMME) -> DataFrame:
     """Publish the three reports under the report date; returns stage row counts."""
-    return daily_run(plan_for(spark, location, cfg), output_root(spark, "daily_reports", location))
+    root = output_root(spark, "daily_reports", f"{location}|{cfg!r}")
+    return daily_run(plan_for(spark, location, cfg), root)
 
 
 def sorted_ledger_export_job(spark: SparkSession, location: str,
                              cfg: ReportConfig = PROGRAMME) -> DataFrame:
     """Write the order-time-sorted ledger under the report date and return it, sorted."""
     p = plan_for(spark, location, cfg)
-    root = output_root(spark, "ledger_export", location)
+    root = output_root(spark, "ledger_export", f"{location}|{cfg!r}")
     export_ledger(p.reconciled, root, cfg.report_date)
     written = read_report(spark, root, "ledger_detail", cfg.report_date)
     return sorted_ledger_export(written)
@@ -373,8 +375,8 @@ def report_backfill_job(spark: SparkSession, location: str,
 
     first, last = _report_month(cfg)
     first = (first - dt.timedelta(days=1)).replace(day=1)
-    return backfill(plan_for(spark, location, cfg), output_root(spark, "report_backfill", location),
-                    first, last)
+    root = output_root(spark, "report_backfill", f"{location}|{cfg!r}")
+    return backfill(plan_for(spark, location, cfg), root, first, last)
 
 
 # --- Streaming ------------------------------------------------------------------------------
@@ -382,7 +384,8 @@ def report_backfill_job(spark: SparkSession, location: str,
 def _streamed(spark: SparkSession, location: str, cfg: ReportConfig):
     """Run the streaming reconciliation over the ledger files under `location`."""
     tables = scan_tables(spark, location)
-    layout = StreamLayout(output_root(spark, "streaming_reconciliation", location))
+    root = output_root(spark, "streaming_reconciliation", f"{location}|{cfg!r}")
+    layout = StreamLayout(root)
     current = run_reconciliation(tables, f"{location.rstrip('/')}/reward_ledger*.parquet",
                                  layout, cfg)
     return tables, current

@@ -48,15 +48,36 @@ def release(df: DataFrame) -> None:
 
 
 _LOCAL_ROOTS: dict[str, str] = {}
+_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """A digest of this library's source files.
+
+    Jobs that resume from earlier output (streaming state, backfill logs) keep it in a
+    folder keyed by this digest, so output written by another version of the report logic
+    is never resumed as if it were current.
+    """
+    import hashlib
+    import pathlib
+
+    if not _FINGERPRINT:
+        package = pathlib.Path(__file__).resolve().parent.parent
+        h = hashlib.sha1()
+        for path in sorted(package.rglob("*.py")):
+            h.update(str(path.relative_to(package)).encode())
+            h.update(path.read_bytes())
+        _FINGERPRINT.append(h.hexdigest())
+    return _FINGERPRINT[0]
 
 
 def output_root(spark: SparkSession, name: str, source: str = "") -> str:
-    """Folder for a job's published output: `<root>/<name>-<digest of source>`.
+    """Folder for a job's output: `<root>/<name>-<digest of source and library code>`.
 
     The root is the session setting `ledgerlens.output.root`, else a folder inside the
     session's checkpoint folder. Only a local-mode session without either falls back to a
-    fresh temporary folder, kept for the life of the session. Output of different input
-    locations never shares a folder.
+    fresh temporary folder, kept for the life of the session. Output of different inputs or
+    settings (passed in `source`) or of another library version never shares a folder.
     """
     import hashlib
 
@@ -74,5 +95,5 @@ def output_root(spark: SparkSession, name: str, source: str = "") -> str:
 
             _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="ledgerlens-output-")
         root = _LOCAL_ROOTS[app]
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    digest = hashlib.sha1((source + "|" + code_fingerprint()).encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/{name}-{digest}"

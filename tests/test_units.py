@@ -192,3 +192,14 @@ def test_first_touch_credits_each_customer_once(spark):
     # Nobody has a referrer profile here, so both managers sit in the unknown city.
     report = M.first_touch_city_report(scoped, M.manager_home_city(scoped, cfg), cfg).collect()
     assert [tuple(r) for r in report] == [(cfg.unknown_city, 0, 2)]
+
+
+def test_output_folders_are_keyed_by_input_and_settings(spark):
+    from ledgerlens.plans.runtime import code_fingerprint, output_root
+
+    a = output_root(spark, "daily_reports", "/data/x|cfg1")
+    assert a == output_root(spark, "daily_reports", "/data/x|cfg1")
+    assert a != output_root(spark, "daily_reports", "/data/x|cfg2")
+    assert a != output_root(spark, "daily_reports", "/data/y|cfg1")
+    assert a.rsplit("/", 1)[-1].startswith("daily_reports-")
+    assert len(code_fingerprint()) == 40

@@ -86,3 +86,13 @@ def test_manager_lookup_stays_broadcast_when_users_outgrow_the_threshold(spark):
              .startswith("SortMergeJoin")]
     assert any("biz_manager" in d.split("Right keys")[0] for d in broadcast), text
     assert any("invitee_openid" in d for d in merge) and any("openid" in d for d in merge), text
+
+
+def test_reconciliation_joins_nothing_back(spark, tables, scratch_dir):
+    """Over a stored enriched ledger, reconciliation is aggregations and filters only."""
+    path = scratch_dir + "/enriched"
+    L.enriched_ledger(tables, PROGRAMME).write.parquet(path)
+    text = plan_text(L.reconciled_ledger(spark.read.parquet(path), PROGRAMME))
+    tree = text.split("\n\n\n")[0]
+    assert "Join" not in tree and "Window" not in tree, tree
+    assert "Aggregate" in tree, tree

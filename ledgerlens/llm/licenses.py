@@ -58,6 +58,11 @@ NOTICES = (
 )
 
 
+def _array(words: list[str]) -> Column:
+    """An array of words, as one constant."""
+    return F.split(F.lit(" ".join(words)), " ")
+
+
 def rarest(docs: DataFrame, words: str, templates: tuple[Template, ...], most: int = 2) -> dict[Template, list[str]]:
     """The ``most`` words of each key phrase with the highest inverse document frequency.
 
@@ -65,7 +70,7 @@ def rarest(docs: DataFrame, words: str, templates: tuple[Template, ...], most: i
     words. What reaches the driver has one row for each word of the templates at most.
     """
     vocabulary = sorted({w for t in templates for w in t.phrase.split()})
-    known = F.array(*map(F.lit, vocabulary))
+    known = _array(vocabulary)
     present = docs.select(F.explode(F.array_intersect(words, known)).alias("word"))
     times = {r["word"]: r["count"] for r in present.groupBy("word").count().collect()}
     idf = lambda w: -math.log1p(times.get(w, 0))
@@ -85,17 +90,18 @@ def _starts(template: Template, rare: list[str], words: str, hits: str) -> Colum
     agreed = shifted(rare[0])
     for word in rare[1:]:
         agreed = F.array_intersect(agreed, shifted(word))
-    written = F.array(*map(F.lit, phrase))
+    written = _array(phrase)
     return F.filter(F.array_distinct(agreed), lambda s: (s >= 0) & (F.slice(words, F.greatest(s, F.lit(0)) + 1, len(phrase)) == written))
 
 
 def _agreement(template: Template, words: str, starts: Column) -> Column:
     """The largest share of the template's words found in place around its phrase."""
     full = template.words.split()
+    places = F.transform(_array(full), lambda w, i: F.struct(w.alias("word"), i.alias("at")))
 
     def share(start: Column) -> Column:
-        same = (F.coalesce(F.get(words, start - template.shift + i) == w, F.lit(False)).cast("int") for i, w in enumerate(full))
-        return sum(same, F.lit(0)) / len(full)
+        met = F.filter(places, lambda p: F.get(words, start - template.shift + p["at"]) == p["word"])
+        return F.size(met) / len(full)
 
     return F.coalesce(F.array_max(F.transform(starts, share)), F.lit(0.0))
 
@@ -117,7 +123,7 @@ def scan(
     docs = without(docs, [*_RESULT, "statement_labels"], text_column).withColumn("_words", F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)))
     templates = (*statements, *notices)
     rare = rarest(docs, "_words", templates)
-    index = F.array(*map(F.lit, sorted({w for words in rare.values() for w in words})))
+    index = _array(sorted({w for words in rare.values() for w in words}))
     # Most files hold none of the rare words, and their words are not walked at all.
     numbered = F.transform("_words", lambda w, i: F.struct(w.alias("word"), i.alias("at")))
     hits = F.when(F.arrays_overlap("_words", index), F.filter(numbered, lambda h: F.array_contains(index, h["word"])))

@@ -11,14 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, exact_dedup, licenses, packing, quality, simhash, warc
+from ledgerlens.llm import bpe, exact_dedup, html_text, language, licenses, packing, quality, repeats, simhash, warc
 from ledgerlens.llm.frames import staged
 
 #: Ids in one training sequence.
 SEQUENCE = 2048
 
 
-def _vocabulary() -> str:
+def vocabulary() -> str:
+    """The vocabulary file that documents are tokenized with."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -28,6 +29,19 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_groups(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with what is left of it without the strings of 400 bytes that repeat."""
+    docs = repeats.without_repeats(spark.read.parquet(f"{folder}/documents.parquet"), length=400)
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article without what surrounds it."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    texts = html_text.main_text(pages)
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the counts and the verdict of the quality rules."""
     docs = quality.assess(spark.read.parquet(f"{folder}/documents.parquet"))
@@ -35,16 +49,24 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", *counts, "base_failed", "kept", "lost_words")
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language; a fifth of the documents is held out of training."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = language.fit(docs.where(~held_out))
+    return language.identify(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of the tokenized documents with its place in a training sequence."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return packing.pack(packing.pieces(docs, _vocabulary(), SEQUENCE), SEQUENCE)
+    return packing.pack(packing.pieces(docs, vocabulary(), SEQUENCE), SEQUENCE)
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids and the text that they decode to, as digests."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    texts = bpe.decode(bpe.encode(docs, _vocabulary()), _vocabulary())
+    texts = bpe.decode(bpe.encode(docs, vocabulary()), vocabulary())
     tokens = (F.octet_length("ids") / 4).cast("long")
     return texts.select("doc_id", tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

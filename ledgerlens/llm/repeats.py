@@ -143,17 +143,15 @@ def repeated_spans(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     sample = F.min(F.struct("doc", "body", "start", "size")).alias("sample")
     kinds = cut.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), sample)
     shared = kinds.groupBy("anchor").agg(F.sum("copies").alias("total"), F.sum(F.col("sample.size") + 1).alias("bytes")).where("total > 1")
-    kinds = staged(kinds.join(shared, "anchor").select("anchor", "digest", "copies", "bytes", "sample.*"))
-
-    def with_text(chosen: DataFrame) -> DataFrame:
-        text = F.expr("substring(text, CAST(start AS INT) + 1, size)").alias("text")
-        return texts.drop("copies").join(chosen, ["doc", "body"]).select("anchor", "digest", "copies", text)
-
-    small = with_text(kinds.where(F.col("bytes") <= BLOCK_BYTES)).repartition("anchor").sortWithinPartitions("anchor", "digest")
+    kinds = kinds.join(shared, "anchor").select("anchor", "digest", "copies", "bytes", "sample.*")
+    text = F.expr("substring(text, CAST(start AS INT) + 1, size)").alias("text")
+    # Written once, so that the texts are shuffled once for small and large groups together.
+    kinds = staged(texts.drop("copies").join(kinds, ["doc", "body"]).select("anchor", "digest", "copies", text, "bytes"))
+    small = kinds.where(F.col("bytes") <= BLOCK_BYTES).drop("bytes").repartition("anchor").sortWithinPartitions("anchor", "digest")
     found = small.mapInArrow(_searched(length), "anchor long, digest long, from long, to long")
-    large = kinds.where(F.col("bytes") > BLOCK_BYTES)
+    large = kinds.where(F.col("bytes") > BLOCK_BYTES).drop("bytes")
     if not large.isEmpty():
-        again = staged(with_text(large)).withColumnsRenamed({"anchor": "doc", "digest": "body"})
+        again = large.withColumnsRenamed({"anchor": "doc", "digest": "body"})
         deeper = repeated_spans(again, length, (anchor + length + 1) // 2)
         found = found.union(deeper.select("doc", "body", "from", "to"))
     places = cut.select("doc", "body", "start", "anchor", "digest").join(found, ["anchor", "digest"])

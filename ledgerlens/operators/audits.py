@@ -94,7 +94,7 @@ def ledger_quality_summary(rewards: DataFrame, cities: DataFrame) -> DataFrame:
     order = F.col("order_num")
     checks = {
         "null_order_num": order.isNull(),
-        "padded_order_num": order.isNotNull() & (order != F.trim(order)),
+        "padded_order_num": order.isNotNull() & order.rlike(r"^[\x09-\x0D\p{Z}]|[\x09-\x0D\p{Z}]$"),
         "null_create_time": F.col("create_time").isNull(),
         "null_is_deleted": F.col("is_deleted").isNull(),
         "soft_deleted": F.col("is_deleted") == 1,

@@ -13,6 +13,8 @@ is bounded by the pairs actually reached.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +31,34 @@ def referral_edges(scoped: DataFrame, cfg: ReportConfig) -> DataFrame:
             .agg(F.min("ordered_at").alias("acquired_at")))
 
 
-def referral_chains(scoped: DataFrame, cfg: ReportConfig, generations: int = 3) -> DataFrame:
-    """(referrer_id, generation, downstream_invitees) for generations 1..`generations`."""
+def referral_chains(scoped: DataFrame, cfg: ReportConfig, generations: int | None = None) -> DataFrame:
+    """(referrer_id, generation, downstream_invitees) for generations 1..`generations`.
+
+    Without `generations` the chains are followed to their ends.
+    """
     edges = materialize(referral_edges(scoped, cfg))
     frontier = edges.select(F.col("referrer_id").alias("root"), F.col("invitee_id").alias("node"),
                             F.col("acquired_at").alias("reached_at"))
     reached = [frontier.select("root", "node", F.lit(1).alias("generation"))]
-    for g in range(2, generations + 1):
+    seen = frontier
+    for g in count(2):
+        if generations is not None and g > generations:
+            break
         step = (frontier.join(edges, frontier.node == edges.referrer_id)
                 .filter((F.col("acquired_at") >= F.col("reached_at"))
                         & (F.col("invitee_id") != F.col("root")))
                 .groupBy("root", F.col("invitee_id").alias("node"))
                 .agg(F.min("acquired_at").alias("reached_at")))
+        if generations is None:
+            # Later arrivals at a known pair lead nowhere new, which also ends circular chains.
+            known = seen.groupBy("root", "node").agg(F.min("reached_at").alias("known_at"))
+            step = (step.join(known, ["root", "node"], "left")
+                    .filter(F.col("known_at").isNull() | (F.col("reached_at") < F.col("known_at")))
+                    .drop("known_at"))
         frontier = materialize(step)
+        if generations is None and frontier.isEmpty():
+            break
+        seen = seen.unionByName(frontier)
         reached.append(frontier.select("root", "node", F.lit(g).alias("generation")))
     union = reached[0]
     for r in reached[1:]:

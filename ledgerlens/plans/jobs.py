@@ -24,12 +24,12 @@ from ledgerlens.plans.reports import (
     sorted_ledger_export,
     unmatched_tracked_managers,
 )
-from ledgerlens.plans.runtime import output_root
+from ledgerlens.plans.runtime import STATE_VERSION, output_root
 from ledgerlens.sources.sinks import read_report
 from ledgerlens.streaming import metrics as SM
 from ledgerlens.streaming.reconcile import StreamLayout, run_reconciliation
 from ledgerlens.schemas import LEDGER_COLUMNS
-from ledgerlens.sources.tables import scan_tables
+from ledgerlens.sources.tables import check_values, scan_tables
 
 
 def plan_for(spark: SparkSession, location: str, cfg: ReportConfig = PROGRAMME) -> ReportPlan:
@@ -40,7 +40,10 @@ def plan_for(spark: SparkSession, location: str, cfg: ReportConfig = PROGRAMME)
 
 def ledger_scan_job(spark: SparkSession, location: str) -> DataFrame:
     """The reward ledger as stored, after every table is checked against its schema."""
-    return plan_for(spark, location).tables.reward_ledger
+    tables = plan_for(spark, location).tables
+    check_values(tables.app_users, tables.referrer_profiles, tables.city_settings,
+                 tables.tracked_managers)
+    return tables.reward_ledger
 
 
 def live_ledger_rows_job(spark: SparkSession, location: str) -> DataFrame:
@@ -330,7 +333,7 @@ def ledger_amounts_job(spark: SparkSession, location: str) -> DataFrame:
 def daily_report_run_job(spark: SparkSession, location: str,
                          cfg: ReportConfig = PROGRAMME) -> DataFrame:
     """Publish the three reports under the report date; returns stage row counts."""
-    root = output_root(spark, "daily_reports", f"{location}|{cfg!r}")
+    root = output_root(spark, "daily_reports", location)
     return daily_run(plan_for(spark, location, cfg), root)
 
 
@@ -338,7 +341,7 @@ def sorted_ledger_export_job(spark: SparkSession, location: str,
                              cfg: ReportConfig = PROGRAMME) -> DataFrame:
     """Write the order-time-sorted ledger under the report date and return it, sorted."""
     p = plan_for(spark, location, cfg)
-    root = output_root(spark, "ledger_export", f"{location}|{cfg!r}")
+    root = output_root(spark, "ledger_export", location)
     export_ledger(p.reconciled, root, cfg.report_date)
     written = read_report(spark, root, "ledger_detail", cfg.report_date)
     return sorted_ledger_export(written)
@@ -375,16 +378,19 @@ def report_backfill_job(spark: SparkSession, location: str,
 
     first, last = _report_month(cfg)
     first = (first - dt.timedelta(days=1)).replace(day=1)
-    root = output_root(spark, "report_backfill", f"{location}|{cfg!r}")
+    root = output_root(spark, "report_backfill", f"{STATE_VERSION}|{location}|{cfg!r}")
     return backfill(plan_for(spark, location, cfg), root, first, last)
 
 
 # --- Streaming ------------------------------------------------------------------------------
 
-def _streamed(spark: SparkSession, location: str, cfg: ReportConfig):
-    """Run the streaming reconciliation over the ledger files under `location`."""
+def _streamed(spark: SparkSession, location: str, cfg: ReportConfig, name: str):
+    """Run the streaming reconciliation over the ledger files under `location`.
+
+    Each job keeps its state in a folder of its own `name`, so that jobs can run side by side.
+    """
     tables = scan_tables(spark, location)
-    root = output_root(spark, "streaming_reconciliation", f"{location}|{cfg!r}")
+    root = output_root(spark, name, f"{STATE_VERSION}|{location}|{cfg!r}")
     layout = StreamLayout(root)
     current = run_reconciliation(tables, f"{location.rstrip('/')}/reward_ledger*.parquet",
                                  layout, cfg)
@@ -393,24 +399,24 @@ def _streamed(spark: SparkSession, location: str, cfg: ReportConfig):
 
 def streaming_reconciled_ledger_job(spark: SparkSession, location: str,
                                     cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return _streamed(spark, location, cfg)[1]
+    return _streamed(spark, location, cfg, "streaming_reconciled_ledger")[1]
 
 
 def streaming_manager_kpis_job(spark: SparkSession, location: str,
                                cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    tables, current = _streamed(spark, location, cfg)
+    tables, current = _streamed(spark, location, cfg, "streaming_manager_kpis")
     return SM.manager_kpis(current, tables, cfg)
 
 
 def streaming_daily_new_invitees_job(spark: SparkSession, location: str,
                                      cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    tables, current = _streamed(spark, location, cfg)
+    tables, current = _streamed(spark, location, cfg, "streaming_daily_new_invitees")
     return SM.daily_new_invitees(current, tables, cfg)
 
 
 def streaming_referrer_lifetime_job(spark: SparkSession, location: str,
                                     cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    tables, current = _streamed(spark, location, cfg)
+    tables, current = _streamed(spark, location, cfg, "streaming_referrer_lifetime")
     return SM.referrer_lifetime(current, tables, cfg)
 
 
@@ -434,5 +440,5 @@ def approx_referrer_lifetime_invitees_job(spark: SparkSession, location: str,
 
 def referral_chains_job(spark: SparkSession, location: str,
                         cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    """Downstream acquisitions per referrer over three generations of referrals."""
-    return CH.referral_chains(plan_for(spark, location, cfg).scoped, cfg, generations=3)
+    """Downstream acquisitions per referrer, over as many generations as there are."""
+    return CH.referral_chains(plan_for(spark, location, cfg).scoped, cfg, generations=None)

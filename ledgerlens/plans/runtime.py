@@ -6,15 +6,15 @@ fault-tolerant location on a cluster) the frame is written there as a Parquet ta
 back, so a lost executor never forces a recomputation from the raw tables. Parquet rather
 than an RDD checkpoint: the table is compressed and columnar, and every reader prunes it to
 the columns it uses and pushes its filters into the scan. Without a checkpoint folder the
-frame is persisted to memory and disk, which Spark recomputes from lineage if an executor is
-lost. Written frames are left in place for the life of the folder, as RDD checkpoints are.
+session's warehouse holds the tables, which all executors share as well. Written frames are
+left in place for the life of the folder, as RDD checkpoints are.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,66 +34,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once for several readers; see the module notes."""
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        path = f"{folder.rstrip('/')}/ledgerlens-frames/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    path = f"{folder.rstrip('/')}/ledgerlens-frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def release(df: DataFrame) -> None:
-    if df.storageLevel != StorageLevel.NONE:
-        df.unpersist()
+#: Part of the name of folders that hold resumable state; raised when its meaning changes.
+STATE_VERSION = 2
 
 
-_LOCAL_ROOTS: dict[str, str] = {}
-_FINGERPRINT: list[str] = []
-
-
-def code_fingerprint() -> str:
-    """A digest of this library's source files.
-
-    Jobs that resume from earlier output (streaming state, backfill logs) keep it in a
-    folder keyed by this digest, so output written by another version of the report logic
-    is never resumed as if it were current.
-    """
-    import hashlib
-    import pathlib
-
-    if not _FINGERPRINT:
-        package = pathlib.Path(__file__).resolve().parent.parent
-        h = hashlib.sha1()
-        for path in sorted(package.rglob("*.py")):
-            h.update(str(path.relative_to(package)).encode())
-            h.update(path.read_bytes())
-        _FINGERPRINT.append(h.hexdigest())
-    return _FINGERPRINT[0]
-
-
-def output_root(spark: SparkSession, name: str, source: str = "") -> str:
-    """Folder for a job's output: `<root>/<name>-<digest of source and library code>`.
+def output_root(spark: SparkSession, name: str, source: str) -> str:
+    """Folder for a job's output: `<root>/<name>-<digest of source>`.
 
     The root is the session setting `ledgerlens.output.root`, else a folder inside the
-    session's checkpoint folder. Only a local-mode session without either falls back to a
-    fresh temporary folder, kept for the life of the session. Output of different inputs or
-    settings (passed in `source`) or of another library version never shares a folder.
+    session's checkpoint folder or, without one, its warehouse. `source` names what the
+    output belongs to: the input alone for published reports, so that a rerun replaces them,
+    and the settings too for state that a later run resumes.
     """
-    import hashlib
-
-    root = spark.conf.get("ledgerlens.output.root", None)
-    if not root:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            root = configured.rstrip("/") + "/ledgerlens-output"
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set ledgerlens.output.root to a shared folder for job output")
-        app = spark.sparkContext.applicationId
-        if app not in _LOCAL_ROOTS:
-            import tempfile
-
-            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="ledgerlens-output-")
-        root = _LOCAL_ROOTS[app]
-    digest = hashlib.sha1((source + "|" + code_fingerprint()).encode()).hexdigest()[:12]
+    shared = (spark.conf.get("spark.checkpoint.dir", None)
+              or spark.conf.get("spark.sql.warehouse.dir"))
+    root = spark.conf.get("ledgerlens.output.root", None) or f"{shared.rstrip('/')}/ledgerlens-output"
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/{name}-{digest}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def report_path(root: str, report: str, report_date: str) -> str:
@@ -47,11 +48,13 @@ def write_report_dates(df: DataFrame, root: str, report: str, date_col: str = "r
 
 
 def read_report(spark, root: str, report: str, report_date: str | None = None,
-                fmt: str = "parquet") -> DataFrame:
+                fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
     base = f"{root.rstrip('/')}/{report}"
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
     if report_date is None:
         return reader.load(base)
     return reader.load(report_path(root, report, report_date))

@@ -21,7 +21,10 @@ def _checked_cast(name: str, source: T.DataType, target: T.DataType, table: str)
         return c
     converted = c.try_cast(target)
     message = f"{table}.{name}: value cannot be read as {target.simpleString()}"
-    return (F.when(c.isNotNull() & converted.isNull(), F.raise_error(F.lit(message)))
+    # A number that comes back changed, such as 1.7 read as a whole number, has lost a part.
+    lossy = (converted.try_cast(source) != c if isinstance(source, T.NumericType)
+             else F.lit(False))
+    return (F.when(c.isNotNull() & (converted.isNull() | lossy), F.raise_error(F.lit(message)))
             .otherwise(converted).alias(name))
 
 
@@ -42,6 +45,13 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     ])
 
 
+def check_values(*tables: DataFrame | None) -> None:
+    """Read every value of conformed tables, so that one that cannot take its type fails here."""
+    for table in tables:
+        if table is not None:
+            table.agg(F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))).collect()
+
+
 @dataclass(frozen=True)
 class LedgerTables:
     """The reward ledger and its companion tables, each conformed to its fixed schema."""

@@ -133,3 +133,15 @@ def test_jdbc_slices_select_every_row_once(spark, lower, upper, slices):
 def test_jdbc_slices_reject_empty_ranges():
     with pytest.raises(ValueError):
         slice_predicates("k", 5, 5, 2)
+
+
+def test_chains_are_followed_to_their_ends(spark):
+    start = dt.datetime(2024, 1, 1)
+    # A chain of six, and two people who acquired each other at the same time.
+    pairs = [(f"p{i}", f"p{i + 1}", start + dt.timedelta(days=i)) for i in range(6)]
+    pairs += [("x", "y", start), ("y", "x", start)]
+    rows = [(a, b, when, CFG.acquisition_label) for a, b, when in pairs]
+    ledger = spark.createDataFrame(rows, "referrer_id string, invitee_id string, ordered_at timestamp, billing_type string")
+    found = {(r.referrer_id, r.generation) for r in CH.referral_chains(ledger, CFG).collect()}
+    assert {g for root, g in found if root == "p0"} == {1, 2, 3, 4, 5, 6}
+    assert {f for f in found if f[0] in "xy"} == {("x", 1), ("y", 1)}

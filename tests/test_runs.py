@@ -1,5 +1,6 @@
 """Dated runs: publishing, reruns, backfills that resume, and the sorted export."""
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -91,6 +92,36 @@ def test_backfill_resumes_without_rewriting_finished_dates(spark, tables, scratc
     assert march == {"city_report": 3, "manager_report": 3, "referrer_report": 2}
 
 
+def test_backfill_starts_anew_once_finished_and_when_the_ledger_grows(spark, tables, scratch_dir):
+    first, last = dt.date(2024, 3, 14), dt.date(2024, 3, 15)
+    few = dataclasses.replace(tables, reward_ledger=tables.reward_ledger.filter("order_amount < 0"))
+    # No row passes, so no report has any.
+    none = backfill(ReportPlan(few, CFG), scratch_dir, first, last)
+    assert {r.row_count for r in none.collect()} == {0} and none.count() == 6
+    grown = backfill(ReportPlan(tables, CFG), scratch_dir, first, last)
+    counts = {r.report: r.row_count for r in grown.filter(F.col("report_date") == last).collect()}
+    assert counts == {"city_report": 3, "manager_report": 3, "referrer_report": 2}
+
+
+def test_a_rerun_that_stops_halfway_is_not_finished(spark, tables, scratch_dir, monkeypatch):
+    from ledgerlens.plans import backfill as module
+
+    first, last = dt.date(2024, 3, 14), dt.date(2024, 3, 15)
+    plan = ReportPlan(tables, CFG)
+    backfill(plan, scratch_dir, first, last)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(module, "_write_month", stop)
+        with pytest.raises(RuntimeError):
+            backfill(plan, scratch_dir, first, last, rerun=(last,))
+    assert finished_dates(spark, scratch_dir, first, last) == {first}
+    backfill(plan, scratch_dir, first, last)
+    assert finished_dates(spark, scratch_dir, first, last) == {first, last}
+
+
 def test_sorted_export_puts_null_times_first(spark, tables, scratch_dir):
     plan = ReportPlan(tables, CFG)
     export_ledger(plan.reconciled, scratch_dir, "20240315")

@@ -194,12 +194,23 @@ def test_first_touch_credits_each_customer_once(spark):
     assert [tuple(r) for r in report] == [(cfg.unknown_city, 0, 2)]
 
 
-def test_output_folders_are_keyed_by_input_and_settings(spark):
-    from ledgerlens.plans.runtime import code_fingerprint, output_root
+def test_output_folders_are_keyed_by_what_they_belong_to(spark):
+    from ledgerlens.plans.runtime import output_root
 
-    a = output_root(spark, "daily_reports", "/data/x|cfg1")
-    assert a == output_root(spark, "daily_reports", "/data/x|cfg1")
-    assert a != output_root(spark, "daily_reports", "/data/x|cfg2")
-    assert a != output_root(spark, "daily_reports", "/data/y|cfg1")
+    a = output_root(spark, "daily_reports", "/data/x")
+    assert a == output_root(spark, "daily_reports", "/data/x")
+    assert a != output_root(spark, "daily_reports", "/data/y")
     assert a.rsplit("/", 1)[-1].startswith("daily_reports-")
-    assert len(code_fingerprint()) == 40
+
+
+def test_a_value_that_loses_a_part_fails(spark):
+    import pytest
+    from pyspark.sql import types as T
+
+    from ledgerlens.sources.tables import check_values, conform
+
+    wanted = T.StructType([T.StructField("id", T.LongType())])
+    assert [r.id for r in conform(spark.sql("SELECT 2.0D AS id"), wanted, "t").collect()] == [2]
+    for value in ("1.7D", "'x'"):
+        with pytest.raises(Exception, match="cannot be read as"):
+            check_values(conform(spark.sql(f"SELECT {value} AS id"), wanted, "t"))

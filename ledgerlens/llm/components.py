@@ -20,7 +20,8 @@ def _hooked(edges: DataFrame, towards_smaller: bool) -> DataFrame:
         linked = linked.union(lowest)
     else:
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        # Written out, so that Spark can split the join at a node with very many neighbours.
+        lowest = staged(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
         larger = edges.select(F.col("b").alias("a"), F.col("a").alias("other"))
         linked = larger.join(lowest, "a").select(F.col("other").alias("a"), F.col("low").alias("b"))
     return linked.where("a > b").distinct()

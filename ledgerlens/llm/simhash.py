@@ -158,7 +158,8 @@ def near_duplicates(
     classes = rows.groupBy("fingerprint").agg(F.min(id_column).alias("smallest"))
     reached = components(near_links(classes, radius)).select(F.col("a").alias("fingerprint"), F.col("b").alias("root"))
     classes = classes.join(reached, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    lowest = classes.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    # Written out, so that Spark can split the join where one component holds very many classes.
+    lowest = staged(classes.groupBy("root").agg(F.min("smallest").alias("component_id")))
     classes = classes.join(lowest, "root").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return rows.join(classes, "fingerprint").select(id_column, digits.alias("fingerprint"), "component_id")

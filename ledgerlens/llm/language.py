@@ -181,8 +181,11 @@ def fit(labelled: DataFrame, per_language: int = 500, order_column: str = "doc_i
     piece = F.substring(F.col("text"), (F.pmod(chosen, room) + 1).cast("int"), F.lit(STRETCH))
     usable = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     rows = usable.select("lang", piece.alias("piece"), chosen.alias("chosen")).where(r"piece RLIKE '\\p{L}'")
-    first = Window.partitionBy("lang").orderBy("chosen", "piece")
-    sample = rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
+    # Chosen within groups of input partitions first, so a common language never meets in one task.
+    sample = rows.withColumn("part", F.spark_partition_id() % 256)
+    for among in (["lang", "part"], ["lang"]):
+        first = Window.partitionBy(*among).orderBy("chosen", "piece")
+        sample = sample.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language).drop("place")
     sample = sorted((r["lang"], r["chosen"], r["piece"]) for r in sample.collect())
     return trained([p.encode() for _, _, p in sample], [lang for lang, _, _ in sample]) if sample else None
 

@@ -48,8 +48,14 @@ def approx_city_new_invitees(scoped: DataFrame, home_city: DataFrame, cfg: Repor
 
 
 def approx_referrer_lifetime_invitees(scoped: DataFrame, cfg: ReportConfig,
-                                      rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated lifetime distinct new invitees per referrer id, over all its managers."""
+                                      lg_buckets: int = 13) -> DataFrame:
+    """Estimated lifetime distinct new invitees per referrer id, over all its managers.
+
+    Most of the many referrers have few invitees, so this uses sketches that grow with what
+    they hold, up to 2 ** `lg_buckets` buckets (about 1% standard error). A referrer with only
+    NULL invitees has 0.
+    """
     rows = drop_null_keys(scoped.filter(is_acquisition(cfg)), ["referrer_id"])
     return rows.groupBy("referrer_id").agg(
-        F.approx_count_distinct("invitee_id", rsd).cast("double").alias("lifetime_new_est"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("invitee_id", lg_buckets)), F.lit(0))
+        .cast("double").alias("lifetime_new_est"))

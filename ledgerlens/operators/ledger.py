@@ -17,8 +17,9 @@ Scale notes. Reconciliation reads the enriched ledger twice and joins nothing ba
 clean adjustments are a filter, and the one other row an order may keep comes from a single
 aggregation per `order_id` (row count, lone candidate, newest override row) that Spark
 combines map-side, so a hot order is reduced in every task before the shuffle, which a window
-over `order_id` could not do. The per-row audit (`cancellation_flags`) joins grouped counts
-back on `order_id`, where adaptive execution splits a skewed order. Tables built from configuration (aliases, excluded cities)
+over `order_id` could not do. The per-row audit (`cancellation_flags`) joins written counts
+back on `order_id`, where adaptive execution splits a skewed order; a hot referrer is split in
+the same way (`attach_referrer`). Tables built from configuration (aliases, excluded cities)
 are broadcast explicitly, since their size is bounded by the configuration. The dimension
 lookups are left to Spark's size-based planning: a broadcast under
 `spark.sql.autoBroadcastJoinThreshold` or one that adaptive execution picks from measured
@@ -156,16 +157,19 @@ def present_users(users: DataFrame, rows: DataFrame, role: str, key: str) -> Dat
     return materialize(user_role(users, role).join(ids, f"{role}_key", "left_semi"))
 
 
-def attach_user_roles(live: DataFrame, users: DataFrame) -> DataFrame:
-    """Invitee, manager and referrer names and phones; a repeated user id repeats rows.
+ROLE_KEYS = {"invitee": "invitee_openid", "manager": "biz_manager", "referrer": "openid"}
 
-    The referrer lookup comes last, so its output stays partitioned by referrer id for the
-    profile lookup that usually follows on the same key. The manager lookup reads only the
-    managers present (see `present_users`), except on a stream.
+
+def attach_user_roles(live: DataFrame, users: DataFrame,
+                      roles: tuple[str, ...] = tuple(ROLE_KEYS)) -> DataFrame:
+    """Names and phones of the `roles`; a repeated user id repeats rows.
+
+    The manager lookup reads only the managers present (see `present_users`), except on a
+    stream.
     """
     out = live
-    for role, key in (("invitee", "invitee_openid"), ("manager", "biz_manager"),
-                      ("referrer", "openid")):
+    for role in roles:
+        key = ROLE_KEYS[role]
         if role == "manager" and not live.isStreaming:
             dim = present_users(users, live, role, key)
         else:
@@ -181,6 +185,23 @@ def attach_referrer_profile(live: DataFrame, profiles: DataFrame, cities: DataFr
             .drop("profile_openid"))
 
 
+def attach_referrer(live: DataFrame, users: DataFrame, profiles: DataFrame, cities: DataFrame,
+                    cfg: ReportConfig) -> DataFrame:
+    """Name, phone and profile of the referrer in one lookup.
+
+    User and profile data are first combined per id and written out. The ledger is then joined
+    on the referrer id once, by a join whose two sides are shuffled for it alone, which is what
+    adaptive execution needs to split the rows of a hot referrer.
+    """
+    profile = referrer_profile_dimension(profiles, cities, cfg)
+    user = user_role(users, "referrer")
+    people = materialize(
+        user.join(profile, user.referrer_key == profile.profile_openid, "full_outer")
+        .withColumn("referrer_key", F.coalesce("referrer_key", "profile_openid"))
+        .drop("profile_openid"))
+    return live.join(people, live.openid == people.referrer_key, "left").drop("referrer_key")
+
+
 # ---------------------------------------------------------------------------------------
 # Enriched ledger
 # ---------------------------------------------------------------------------------------
@@ -189,9 +210,9 @@ def enriched_ledger(tables: LedgerTables, cfg: ReportConfig) -> DataFrame:
     """Live rows with names, cities, labels and amounts (21 columns)."""
     live = live_rows(tables.reward_ledger)
     joined = attach_cost_city(live, tables.city_settings, cfg)
-    joined = attach_user_roles(joined, tables.app_users)
-    joined = attach_referrer_profile(joined, tables.referrer_profiles,
-                                     tables.city_settings, cfg)
+    joined = attach_user_roles(joined, tables.app_users, ("invitee", "manager"))
+    joined = attach_referrer(joined, tables.app_users, tables.referrer_profiles,
+                             tables.city_settings, cfg)
     return joined.select(
         F.col("order_num").alias("order_id"),
         F.col("openid").alias("referrer_id"),
@@ -249,9 +270,10 @@ def cancellation_flags(enriched: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Regular rows with their order's row count, keyword hit and cancellation flag.
 
     flag is 0 for a lone row or a keyword-free adjustment, else 1; kept rows have flag 0.
+    The counts are written out, so that the join is free to split the rows of a hot order.
     """
     regular = regular_rows(enriched, cfg)
-    counts = order_row_counts(regular).withColumnRenamed("row_count", "rows_in_order")
+    counts = materialize(order_row_counts(regular).withColumnRenamed("row_count", "rows_in_order"))
     return (regular.join(counts, "order_id")
             .withColumn("keyword_hit", keyword_hit(cfg))
             .withColumn("flag", F.when(F.col("rows_in_order") == 1, 0)

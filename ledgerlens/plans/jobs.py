@@ -58,17 +58,17 @@ def split_orders_job(spark: SparkSession, location: str,
 
 def enriched_ledger_job(spark: SparkSession, location: str,
                         cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return plan_for(spark, location, cfg).enriched
+    return L.enriched_ledger(scan_tables(spark, location), cfg)
 
 
 def reconciled_ledger_job(spark: SparkSession, location: str,
                           cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return plan_for(spark, location, cfg).reconciled
+    return L.reconciled_ledger(plan_for(spark, location, cfg).enriched, cfg)
 
 
 def order_row_counts_job(spark: SparkSession, location: str,
                          cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return L.order_row_counts(plan_for(spark, location, cfg).enriched)
+    return L.order_row_counts(L.enriched_ledger(scan_tables(spark, location), cfg))
 
 
 def cancellation_flags_job(spark: SparkSession, location: str,
@@ -81,8 +81,10 @@ def cancellation_flags_job(spark: SparkSession, location: str,
 
 def override_order_latest_job(spark: SparkSession, location: str,
                               cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    p = plan_for(spark, location, cfg)
-    return L.latest_per_order(L.override_rows(p.enriched, cfg)).select(*LEDGER_COLUMNS)
+    """The newest row of each override order; only these orders' rows are looked up."""
+    t = scan_tables(spark, location)
+    few = t.replace_ledger(t.reward_ledger.filter(L.override_predicate("order_num", cfg)))
+    return L.latest_per_order(L.enriched_ledger(few, cfg)).select(*LEDGER_COLUMNS)
 
 
 def reconciliation_dropped_rows_job(spark: SparkSession, location: str,

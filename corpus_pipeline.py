@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exact_dedup, packing, quality, repeats, simhash
+from ledgerlens.llm import exact_dedup, packing, passages, quality, simhash
 from ledgerlens.llm.frames import staged
 from ledgerlens.llm.queries import SEQUENCE, vocabulary
 
@@ -40,9 +40,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages of 400 bytes and more that repeat, and documents that held nothing else."""
-    cut = repeats.without_repeats(docs, length=400)
-    return _with_text(cut.where(r"n_removed = 0 OR clean_text RLIKE '\\S'"), docs.columns)
+    """Remove passages of more than 50 words that repeat, and documents that held nothing else."""
+    cut = passages.without_repeated_passages(docs, words=51)
+    return _with_text(cut.where(r"removed_words = 0 OR clean_text RLIKE '\\S'"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import bpe, exact_dedup, html_text, language, licenses, packing, quality, repeats, simhash, warc
+import corpus_pipeline
+from ledgerlens.llm import bpe, exact_dedup, html_text, language, licenses, packing, passages, quality, repeats, simhash, warc
 from ledgerlens.llm.bwt import repeated_starts
 
 SCHEMA = "doc_id long, text string, kept string, Labels string"
@@ -77,6 +78,25 @@ def test_repeated_strings_are_found_by_any_anchor_and_in_large_groups(spark, mon
         assert row["n_spans"] == sum(j - 1 not in covered for j in covered)
 
 
+def test_the_pipeline_cuts_repeated_passages_of_more_than_50_words(spark):
+    # Made-up words of five letters: 51 of them hold about 300 bytes.
+    rng = np.random.default_rng(8)
+    prose = lambda n: " ".join("".join(map(chr, rng.integers(97, 123, 5))) for _ in range(n))
+    long, short, chained, kanji = prose(51), prose(50), prose(80), "".join(map(chr, rng.integers(0x4E00, 0x9FFF, 60)))
+    words = chained.split()
+    own = [prose(60) for _ in range(9)]
+    texts = [
+        f"{own[0]}\n{long}\n{own[1]}", f"{long.replace(' ', '  ')} {own[2]}", f"{own[3]} {short} {own[4]}", f"{short} {own[5]}",
+        # Neighbouring repeats of 45 words each are no passage of more than 50 words.
+        chained, f"{' '.join(words[:45])} {own[6]}", f"{own[7]} {' '.join(words[35:])}", f"{own[8]} {kanji}", kanji, None,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    left = dict(enumerate(texts)) | {0: f"{own[0]}\n{own[1]}", 1: own[2], 7: f"{own[8]} ", 9: ""}
+    del left[8]
+    assert found == left
+
+
 def test_copies_count_as_further_occurrences():
     alone, copied = repeated_starts([b"abcdefgh", b"stuvwxyz"], [1, 2], 5)
     assert not alone.any() and copied.all() and len(copied) == 4

@@ -49,6 +49,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _NAME = re.compile(r"[a-z]+")
 
+#: Words and linked share of neighbours: none, a label, a menu, a block with many links, a paragraph.
+_NEIGHBOURS = ((0, 0.0), (1, 0.0), (2, 1.0), (12, 0.6), (50, 0.0))
+
 #: The labelled table: words and linked share of a block, of the block before and of the block
 #: after it; whether it stands in furniture, in an article and in a heading; whether it is main text.
 LABELLED = (
@@ -105,6 +108,15 @@ LABELLED = (
     (55, 0.00, 48, 0.0, 38, 0.0, 1, 1, 0, 0),
     (4, 0.00, 60, 0.0, 30, 0.0, 1, 0, 1, 0),
     (4, 0.00, 60, 0.0, 30, 0.0, 1, 1, 1, 0),
+    # Blocks of an article element and, without one, long blocks with few links, whatever is next to them.
+    *((*b, *p, *n, 0, 1, h, 1) for b in ((1, 0.0), (4, 1.0), (40, 0.0)) for p in _NEIGHBOURS for n in _NEIGHBOURS for h in (0, 1)),
+    *((*b, *p, *n, 0, 0, 0, 1) for b in ((16, 0.0), (40, 0.3)) for p in _NEIGHBOURS for n in _NEIGHBOURS),
+    # Without an article element: linked text after a paragraph, and last lines before a menu.
+    *((w, 1.0, 50, 0.0, *n, 0, 0, 0, 1) for w in (4, 20, 60) for n in ((50, 0.0), (6, 0.0))),
+    *((w, 0.0, 5, 0.0, 3, 1.0, 0, 0, 0, 1) for w in (1, 4, 10)),
+    # Long lists of links, and short labels between a menu and another short block.
+    *((w, 1.0, 4, 1.0, *n, 0, 0, 0, 0) for w in (20, 60) for n in ((2, 1.0), (6, 0.0))),
+    *((w, 0.0, 2, 1.0, *n, 0, 0, 0, 0) for w in (1, 4, 8, 12) for n in ((0, 0.0), (6, 0.0), (2, 1.0))),
 )
 
 

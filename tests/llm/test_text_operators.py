@@ -186,6 +186,16 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert found == {1: "A & B\n\nOne bold word.\n\nTwo lines <p>", 2: "", 3: "", 4: "just text"}
 
 
+def test_long_blocks_are_main_text_without_an_article_element(spark):
+    # Made-up pages: a menu, one long paragraph and what follows it.
+    menu, text = "<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>", " ".join(["The boats came home late."] * 8)
+    ends = ["", "<footer>Contact us</footer>", "<div>Printed in May</div>", "<div><a href=/a>More</a></div>"]
+    pages = [f"{start}<p>{text}</p>{end}" for start in (menu, f"<nav>{menu}</nav>", "<div>News</div>", "") for end in ends]
+    found = html_text.main_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()
+    assert len(found) == len(pages)
+    assert all(text in r["text"] and "Home" not in r["text"] for r in found)
+
+
 def test_archives_give_back_every_page(spark, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 3000)
     pages = [(i, f"http://site/{i}", f"{i % 3}" * 1500) for i in range(9)] + [(20, None, None), (21, "u", "short"), (22, "u", "short")]

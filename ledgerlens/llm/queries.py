@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, exact_dedup, html_text, language, licenses, packing, quality, repeats, simhash, warc
+from ledgerlens.llm import bpe, exact_dedup, html_text, language, licenses, merkle, packing, quality, repeats, simhash, warc
 from ledgerlens.llm.frames import staged
 
 #: Ids in one training sequence.
@@ -99,3 +99,21 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     full = records.where("record_type = 'response'").select(columns)
     return full.union(revisits.join(originals, "refers_to").select(columns))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof against the root digest of them all.
+
+    To show what a proof finds, the documents whose hashed id 5 divides are tampered with: their
+    texts lose their capital letters before they are verified.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = [F.translate("text", letters, letters.lower()) if c == "text" else F.col(c) for c in columns]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, merkle.row_digest(*changed))
+    proofs = merkle.prove(docs, merkle.row_digest(*map(F.col, columns)), tampered)
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

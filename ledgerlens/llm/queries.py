@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, exact_dedup, html_text, language, licenses, merkle, packing, quality, repeats, simhash, warc
+from ledgerlens.llm import bpe, exact_dedup, html_text, language, licenses, merkle, packing, quality, repeats, simhash, warc, whitening
 from ledgerlens.llm.frames import staged
 
 #: Ids in one training sequence.
@@ -117,3 +117,12 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's place along the eight leading components of them all.
+
+    Entries are taken in steps of 1/1024 and made positive.
+    """
+    vectors = whitening.whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), scale=1024, offset=100_000)
+    return whitening.whitened_components(vectors, 8).withColumn("deviation", F.col("deviation").cast("long"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, exact_dedup, html_text, language, licenses, merkle, packing, quality, repeats, simhash, warc, whitening
+from ledgerlens.llm import bpe, exact_dedup, html_text, language, licenses, merkle, packing, quality, quality_model, repeats, simhash, warc, whitening
 from ledgerlens.llm.frames import staged
 
 #: Ids in one training sequence.
@@ -126,3 +126,13 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """
     vectors = whitening.whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), scale=1024, offset=100_000)
     return whitening.whitened_components(vectors, 8).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality; a fifth of the documents is held out of training."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    machine = quality_model.fit(docs, labels.where(~held_out), metadata=("n_chars",))
+    scores = quality_model.score(docs, machine, metadata=("n_chars",))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -185,20 +185,26 @@ def attach_referrer_profile(live: DataFrame, profiles: DataFrame, cities: DataFr
             .drop("profile_openid"))
 
 
-def attach_referrer(live: DataFrame, users: DataFrame, profiles: DataFrame, cities: DataFrame,
+def referrer_people(users: DataFrame, profiles: DataFrame, cities: DataFrame,
                     cfg: ReportConfig) -> DataFrame:
-    """Name, phone and profile of the referrer in one lookup.
-
-    User and profile data are first combined per id and written out. The ledger is then joined
-    on the referrer id once, by a join whose two sides are shuffled for it alone, which is what
-    adaptive execution needs to split the rows of a hot referrer.
-    """
+    """User and profile data combined per id (`referrer_key`) and written out."""
     profile = referrer_profile_dimension(profiles, cities, cfg)
     user = user_role(users, "referrer")
-    people = materialize(
+    return materialize(
         user.join(profile, user.referrer_key == profile.profile_openid, "full_outer")
         .withColumn("referrer_key", F.coalesce("referrer_key", "profile_openid"))
         .drop("profile_openid"))
+
+
+def attach_referrer(live: DataFrame, users: DataFrame, profiles: DataFrame, cities: DataFrame,
+                    cfg: ReportConfig) -> DataFrame:
+    """Name, phone and profile of the referrer in one lookup.
+
+    The ledger is joined on the referrer id once, with a written table (`referrer_people`), by a
+    join whose two sides are shuffled for it alone, which is what adaptive execution needs to
+    split the rows of a hot referrer.
+    """
+    people = referrer_people(users, profiles, cities, cfg)
     return live.join(people, live.openid == people.referrer_key, "left").drop("referrer_key")
 
 
@@ -206,6 +212,32 @@ def attach_referrer(live: DataFrame, users: DataFrame, profiles: DataFrame, citi
 # Enriched ledger
 # ---------------------------------------------------------------------------------------
 
+def entry_values(cfg: ReportConfig) -> dict[str, Column]:
+    """The enriched columns that come from the ledger row itself, by their names."""
+    return {
+        "order_id": F.col("order_num"),
+        "referrer_id": F.col("openid"),
+        "invitee_id": F.col("invitee_openid"),
+        "manager_id": F.col("biz_manager"),
+        "cost_city": F.col("cost_city"),
+        "order_amount": cents_to_amount("order_amount"),
+        "reward_amount": cents_to_amount("reward"),
+        "ordered_at": F.col("create_time"),
+        "raw_order_type": F.col("order_type"),
+        "billing_type": label_codes("order_type", cfg.billing_type_labels),
+        "channel_tier": label_codes("channel_level", cfg.channel_tier_labels),
+        "record_kind": label_codes("record_type", cfg.record_kind_labels),
+        "status": F.col("status"),
+        "adjust_reason": default_reason("adjust_reasons", cfg.no_reason),
+    }
+
+
+def ledger_entries(tables: LedgerTables, cfg: ReportConfig) -> DataFrame:
+    """Live rows with labels, amounts and the cost city, but without any name (14 columns)."""
+    live = attach_cost_city(live_rows(tables.reward_ledger), tables.city_settings, cfg)
+    return live.select(*(value.alias(name) for name, value in entry_values(cfg).items()))
+
+
 def enriched_ledger(tables: LedgerTables, cfg: ReportConfig) -> DataFrame:
     """Live rows with names, cities, labels and amounts (21 columns)."""
     live = live_rows(tables.reward_ledger)
@@ -213,29 +245,8 @@ def enriched_ledger(tables: LedgerTables, cfg: ReportConfig) -> DataFrame:
     joined = attach_user_roles(joined, tables.app_users, ("invitee", "manager"))
     joined = attach_referrer(joined, tables.app_users, tables.referrer_profiles,
                              tables.city_settings, cfg)
-    return joined.select(
-        F.col("order_num").alias("order_id"),
-        F.col("openid").alias("referrer_id"),
-        F.col("invitee_openid").alias("invitee_id"),
-        "invitee_name",
-        "invitee_phone",
-        "referrer_name",
-        "referrer_phone",
-        "referrer_city",
-        "referrer_created_at",
-        F.col("biz_manager").alias("manager_id"),
-        "manager_name",
-        "cost_city",
-        cents_to_amount("order_amount").alias("order_amount"),
-        cents_to_amount("reward").alias("reward_amount"),
-        F.col("create_time").alias("ordered_at"),
-        F.col("order_type").alias("raw_order_type"),
-        label_codes("order_type", cfg.billing_type_labels).alias("billing_type"),
-        label_codes("channel_level", cfg.channel_tier_labels).alias("channel_tier"),
-        label_codes("record_type", cfg.record_kind_labels).alias("record_kind"),
-        "status",
-        default_reason("adjust_reasons", cfg.no_reason).alias("adjust_reason"),
-    )
+    values = entry_values(cfg)
+    return joined.select(*(values.get(name, F.col(name)).alias(name) for name in ENRICHED_COLUMNS))
 
 
 # ---------------------------------------------------------------------------------------

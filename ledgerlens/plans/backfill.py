@@ -35,14 +35,14 @@ LOG_SCHEMA = ("report_date date, report string, row_count bigint, run_id string,
 
 def report_history(plan: ReportPlan, first: dt.date, last: dt.date) -> dict[str, DataFrame]:
     """The three reports for every date in [first, last], each with an `as_of` column."""
-    kpis = manager_kpi_history(plan.scoped, plan.home_city, plan.cfg, first, last)
+    kpis = manager_kpi_history(plan.report_rows, plan.home_city, plan.cfg, first, last)
     tracked = plan.tracked_names()
     managers = kpis if tracked is None else kpis.join(tracked.distinct(), "manager_name",
                                                       "left_semi")
     return {
         "city_report": city_report_history(kpis),
         "manager_report": managers.select("as_of", "city", "manager_name", *KPI_COLUMNS),
-        "referrer_report": referrer_report_history(plan.scoped, plan.cfg, first, last)
+        "referrer_report": referrer_report_history(plan.report_rows, plan.cfg, first, last)
         .drop("referrer_id"),
     }
 

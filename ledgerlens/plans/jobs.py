@@ -16,6 +16,7 @@ from ledgerlens.operators import chains as CH
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators import history as H
+from ledgerlens.operators import survivors
 from ledgerlens.plans.backfill import backfill
 from ledgerlens.plans.reports import (
     ReportPlan,
@@ -63,7 +64,7 @@ def enriched_ledger_job(spark: SparkSession, location: str,
 
 def reconciled_ledger_job(spark: SparkSession, location: str,
                           cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return L.reconciled_ledger(plan_for(spark, location, cfg).enriched, cfg)
+    return survivors.reconciled_ledger(scan_tables(spark, location), cfg)
 
 
 def order_row_counts_job(spark: SparkSession, location: str,
@@ -95,7 +96,7 @@ def reconciliation_dropped_rows_job(spark: SparkSession, location: str,
 def order_reconciliation_outcomes_job(spark: SparkSession, location: str,
                                       cfg: ReportConfig = PROGRAMME) -> DataFrame:
     p = plan_for(spark, location, cfg)
-    return L.order_reconciliation_outcomes(p.enriched, p.reconciled, cfg)
+    return L.order_reconciliation_outcomes(p.enriched, L.reconciled_ledger(p.enriched, cfg), cfg)
 
 
 def scoped_ledger_job(spark: SparkSession, location: str,
@@ -110,14 +111,14 @@ def period_ledger_job(spark: SparkSession, location: str,
 
 def acquisition_rows_job(spark: SparkSession, location: str,
                          cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return plan_for(spark, location, cfg).acquisitions
+    return L.acquisitions(plan_for(spark, location, cfg).scoped, cfg)
 
 
 # --- Manager metrics ----------------------------------------------------------------------
 
 def _mtd_stats(spark: SparkSession, location: str, cfg: ReportConfig) -> DataFrame:
     p = plan_for(spark, location, cfg)
-    rows = M.period_filter(p.scoped, cfg.month_start, cfg.today)
+    rows = M.period_filter(p.report_rows, cfg.month_start, cfg.today)
     return M.manager_stats(rows, ["manager_name"], {"p": F.lit(True)}, cfg)
 
 
@@ -142,7 +143,7 @@ def manager_active_referrers_job(spark: SparkSession, location: str,
 
 def active_referrer_list_job(spark: SparkSession, location: str,
                              cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return M.active_referrer_list(plan_for(spark, location, cfg).scoped, cfg)
+    return M.active_referrer_list(plan_for(spark, location, cfg).report_rows, cfg)
 
 
 def period_manager_stats_job(spark: SparkSession, location: str,
@@ -152,12 +153,12 @@ def period_manager_stats_job(spark: SparkSession, location: str,
 
     end = cfg.month_start
     start = (end - dt.timedelta(days=1)).replace(day=1)
-    return M.period_manager_stats(plan_for(spark, location, cfg).scoped, start, end, cfg)
+    return M.period_manager_stats(plan_for(spark, location, cfg).report_rows, start, end, cfg)
 
 
 def monthly_manager_stats_job(spark: SparkSession, location: str,
                               cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return M.monthly_manager_stats(plan_for(spark, location, cfg).scoped, cfg)
+    return M.monthly_manager_stats(plan_for(spark, location, cfg).report_rows, cfg)
 
 
 def manager_home_city_job(spark: SparkSession, location: str,
@@ -182,36 +183,36 @@ def point_in_time_manager_kpis_job(spark: SparkSession, location: str,
 
 def daily_manager_new_invitees_job(spark: SparkSession, location: str,
                                    cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return M.daily_manager_new_invitees(plan_for(spark, location, cfg).scoped, cfg)
+    return M.daily_manager_new_invitees(plan_for(spark, location, cfg).report_rows, cfg)
 
 
 def invitee_first_touch_job(spark: SparkSession, location: str,
                             cfg: ReportConfig = PROGRAMME) -> DataFrame:
     """Each new customer's first acquisition, for attribution without double counting."""
-    return M.invitee_first_touch(plan_for(spark, location, cfg).scoped, cfg)
+    return M.invitee_first_touch(plan_for(spark, location, cfg).report_rows, cfg)
 
 
 def first_touch_manager_new_invitees_job(spark: SparkSession, location: str,
                                          cfg: ReportConfig = PROGRAMME) -> DataFrame:
     """Per manager: customers first acquired this month to date under that manager."""
-    return M.first_touch_manager_new_invitees(plan_for(spark, location, cfg).scoped, cfg)
+    return M.first_touch_manager_new_invitees(plan_for(spark, location, cfg).report_rows, cfg)
 
 
 def first_touch_city_report_job(spark: SparkSession, location: str,
                                 cfg: ReportConfig = PROGRAMME) -> DataFrame:
     """Per home city: yesterday and month-to-date customers credited once, by first touch."""
     p = plan_for(spark, location, cfg)
-    return M.first_touch_city_report(p.scoped, p.home_city, cfg)
+    return M.first_touch_city_report(p.report_rows, p.home_city, cfg)
 
 
 def invitees_under_several_managers_job(spark: SparkSession, location: str,
                                         cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return M.invitees_under_several_managers(plan_for(spark, location, cfg).scoped, cfg)
+    return M.invitees_under_several_managers(plan_for(spark, location, cfg).report_rows, cfg)
 
 
 def null_key_rows_job(spark: SparkSession, location: str,
                       cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return M.null_key_rows(plan_for(spark, location, cfg).scoped, cfg)
+    return M.null_key_rows(plan_for(spark, location, cfg).report_rows, cfg)
 
 
 # --- Referrer metrics ---------------------------------------------------------------------
@@ -234,7 +235,7 @@ def referrer_period_invitees_job(spark: SparkSession, location: str,
 
 def referrer_monthly_new_job(spark: SparkSession, location: str,
                              cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return M.referrer_monthly_new(plan_for(spark, location, cfg).scoped, cfg)
+    return M.referrer_monthly_new(plan_for(spark, location, cfg).report_rows, cfg)
 
 
 # --- Reports ------------------------------------------------------------------------------
@@ -364,7 +365,7 @@ def manager_kpi_history_job(spark: SparkSession, location: str,
     """Manager KPIs for every report date of the report month."""
     p = plan_for(spark, location, cfg)
     first, last = _report_month(cfg)
-    return H.manager_kpi_history(p.scoped, p.home_city, cfg, first, last)
+    return H.manager_kpi_history(p.report_rows, p.home_city, cfg, first, last)
 
 
 def city_report_history_job(spark: SparkSession, location: str,
@@ -426,21 +427,21 @@ def streaming_referrer_lifetime_job(spark: SparkSession, location: str,
 
 def approx_manager_new_invitees_job(spark: SparkSession, location: str,
                                     cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return AP.approx_manager_new_invitees(plan_for(spark, location, cfg).scoped, cfg)
+    return AP.approx_manager_new_invitees(plan_for(spark, location, cfg).report_rows, cfg)
 
 
 def approx_city_new_invitees_job(spark: SparkSession, location: str,
                                  cfg: ReportConfig = PROGRAMME) -> DataFrame:
     p = plan_for(spark, location, cfg)
-    return AP.approx_city_new_invitees(p.scoped, p.home_city, cfg)
+    return AP.approx_city_new_invitees(p.report_rows, p.home_city, cfg)
 
 
 def approx_referrer_lifetime_invitees_job(spark: SparkSession, location: str,
                                           cfg: ReportConfig = PROGRAMME) -> DataFrame:
-    return AP.approx_referrer_lifetime_invitees(plan_for(spark, location, cfg).scoped, cfg)
+    return AP.approx_referrer_lifetime_invitees(plan_for(spark, location, cfg).report_rows, cfg)
 
 
 def referral_chains_job(spark: SparkSession, location: str,
                         cfg: ReportConfig = PROGRAMME) -> DataFrame:
     """Downstream acquisitions per referrer, over as many generations as there are."""
-    return CH.referral_chains(plan_for(spark, location, cfg).scoped, cfg, generations=None)
+    return CH.referral_chains(plan_for(spark, location, cfg).report_rows, cfg, generations=None)

@@ -1,9 +1,10 @@
 """The three published reports and the dated daily run.
 
-`ReportPlan` builds the chain tables -> enriched -> reconciled -> scoped ledger once and
-hands the shared frames to every report. The enriched and reconciled ledgers are
-materialized (see `ledgerlens.plans.runtime`): each is read by several branches whose
-column pruning differs, so Spark could not otherwise share their computation.
+`ReportPlan` builds the chain tables -> reconciled -> scoped ledger once and hands the shared
+frames to every report. The reports read nine of the ledger's columns, so only these are looked
+up, shuffled and written. Shared frames are materialized (see `ledgerlens.plans.runtime`): each
+is read by several branches whose column pruning differs, so Spark could not otherwise share
+their computation.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from ledgerlens.config import ReportConfig
 from ledgerlens.functions.expressions import format_day
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import metrics as M
+from ledgerlens.operators import survivors
 from ledgerlens.plans.runtime import materialize
-from ledgerlens.schemas import KPI_COLUMNS
+from ledgerlens.schemas import KPI_COLUMNS, REPORT_COLUMNS
 from ledgerlens.sources.sinks import report_path, write_report
 from ledgerlens.sources.tables import LedgerTables, literal_table
 
@@ -32,33 +34,39 @@ class ReportPlan:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        """The enriched ledger, computed once: reconciliation reads it three times."""
+        """The enriched ledger, computed once for the audits that read it."""
         return materialize(L.enriched_ledger(self.tables, self.cfg))
 
     @cached_property
     def reconciled(self) -> DataFrame:
-        """The reconciled ledger, computed once for every report that reads it."""
-        return materialize(L.reconciled_ledger(self.enriched, self.cfg))
+        """The reconciled ledger in full width, for those who read its rows."""
+        return materialize(survivors.reconciled_ledger(self.tables, self.cfg))
 
     @cached_property
     def scoped(self) -> DataFrame:
         return L.scoped_ledger(self.reconciled, self.tables.city_settings, self.cfg)
 
     @cached_property
-    def acquisitions(self) -> DataFrame:
-        return L.acquisitions(self.scoped, self.cfg)
+    def report_ledger(self) -> DataFrame:
+        """The reconciled ledger in the columns that the reports read."""
+        return materialize(survivors.reconciled_ledger(self.tables, self.cfg, REPORT_COLUMNS))
+
+    @cached_property
+    def report_rows(self) -> DataFrame:
+        """The scoped ledger in the columns that the reports read."""
+        return L.scoped_ledger(self.report_ledger, self.tables.city_settings, self.cfg)
 
     @cached_property
     def home_city(self) -> DataFrame:
-        return M.manager_home_city(self.scoped, self.cfg)
+        return M.manager_home_city(self.report_rows, self.cfg)
 
     @cached_property
     def manager_kpis(self) -> DataFrame:
-        return M.manager_kpis(self.scoped, self.cfg, self.home_city)
+        return M.manager_kpis(self.report_rows, self.cfg, self.home_city)
 
     @cached_property
     def referrer_stats(self) -> DataFrame:
-        return M.referrer_invitee_stats(self.scoped, self.cfg, self.acquisitions)
+        return M.referrer_invitee_stats(self.report_rows, self.cfg)
 
     def tracked_names(self) -> DataFrame | None:
         """Manager names kept by the manager report, or None to keep all."""
@@ -138,7 +146,7 @@ def daily_run(plan: ReportPlan, root: str, fmt: str = "parquet") -> DataFrame:
     by the emptiness check and all three reports.
     """
     spark = plan.tables.reward_ledger.sparkSession
-    n = plan.reconciled.count()
+    n = plan.report_ledger.count()
     counts = [("reconciled_ledger", n)]
     if n:
         date = plan.cfg.report_date

@@ -71,6 +71,19 @@ LEDGER_COLUMNS: tuple[str, ...] = tuple(
     c for c in ENRICHED_COLUMNS if c not in ("raw_order_type", "adjust_reason")
 )
 
+# The columns that the reports and their metrics read.
+REPORT_COLUMNS: tuple[str, ...] = (
+    "order_id",
+    "referrer_id",
+    "invitee_id",
+    "referrer_name",
+    "referrer_city",
+    "referrer_created_at",
+    "manager_name",
+    "ordered_at",
+    "billing_type",
+)
+
 KPI_COLUMNS: tuple[str, ...] = (
     "yd_referrers",
     "mtd_referrers",

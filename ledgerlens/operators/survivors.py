@@ -13,7 +13,8 @@ which the audits read in full.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ from ledgerlens.plans.runtime import materialize
 from ledgerlens.schemas import ENRICHED_COLUMNS, LEDGER_COLUMNS
 from ledgerlens.sources.tables import LedgerTables
 
+INVITEE_FIELDS = ("invitee_name", "invitee_phone")
+MANAGER_FIELDS = ("manager_name", "manager_phone")
+REFERRER_FIELDS = ("referrer_name", "referrer_phone", "referrer_city", "referrer_created_at")
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -53,20 +58,31 @@ def repeated_ids(table: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     return materialize(ids.filter(F.col("times") > 1))
 
 
-def name_lookups(tables: LedgerTables, cfg: ReportConfig) -> list[Lookup]:
-    """The lookups of invitees, managers and referrers, whose profile comes with their name."""
-    users = tables.app_users.withColumnRenamed("openid", "id")
-    repeated = repeated_ids(users, ("nick_name", "phone_num"))
-    found = []
-    for role in ("invitee", "manager"):
-        table = L.user_role(tables.app_users, role).withColumnRenamed(f"{role}_key", "id")
-        named = F.col("newest").cast(f"struct<{role}_name: string, {role}_phone: string>")
-        found.append(Lookup(f"{role}_id", table, (f"{role}_name", f"{role}_phone"),
-                            repeated.withColumn("newest", named)))
-    people = L.referrer_people(tables.app_users, tables.referrer_profiles,
-                               tables.city_settings, cfg).withColumnRenamed("referrer_key", "id")
-    fields = ("referrer_name", "referrer_phone", "referrer_city", "referrer_created_at")
-    return [*found, Lookup("referrer_id", people, fields, repeated_ids(people, fields))]
+def name_lookups(tables: LedgerTables, entries: DataFrame, cfg: ReportConfig) -> list[Lookup]:
+    """The lookups of invitees, managers and referrers, whose profile comes with their name.
+
+    Managers are few however large the ledger grows, so their table holds only those that
+    `entries` name. The tables behind the lookups don't depend on each other and are written
+    side by side.
+    """
+    invitees, managers = (L.user_role(tables.app_users, role).withColumnRenamed(f"{role}_key", "id")
+                          for role in ("invitee", "manager"))
+
+    def referrers() -> tuple[DataFrame, DataFrame]:
+        people = L.referrer_people(tables.app_users, tables.referrer_profiles,
+                                   tables.city_settings, cfg).withColumnRenamed("referrer_key", "id")
+        return people, repeated_ids(people, REFERRER_FIELDS)
+
+    named = entries.select(F.col("manager_id").alias("id")).filter("id IS NOT NULL").distinct()
+    with ThreadPoolExecutor(3) as pool:
+        tasks = (pool.submit(repeated_ids, invitees, INVITEE_FIELDS),
+                 pool.submit(materialize, managers.join(named, "id", "left_semi")),
+                 pool.submit(referrers))
+        repeated, managers, (people, repeated_people) = (task.result() for task in tasks)
+    as_manager = F.col("newest").cast("struct<manager_name: string, manager_phone: string>")
+    return [Lookup("invitee_id", invitees, INVITEE_FIELDS, repeated),
+            Lookup("manager_id", managers, MANAGER_FIELDS, repeated.withColumn("newest", as_manager)),
+            Lookup("referrer_id", people, REFERRER_FIELDS, repeated_people)]
 
 
 def _counted(entries: DataFrame, lookups: list[Lookup], cfg: ReportConfig) -> DataFrame:
@@ -110,8 +126,7 @@ def surviving_entries(entries: DataFrame, lookups: list[Lookup], cfg: ReportConf
 
 def entry_columns() -> tuple[str, ...]:
     """The enriched columns that an entry has before any name is looked up."""
-    looked_up = {"invitee_name", "invitee_phone", "manager_name", "referrer_name",
-                 "referrer_phone", "referrer_city", "referrer_created_at"}
+    looked_up = {*INVITEE_FIELDS, *MANAGER_FIELDS, *REFERRER_FIELDS}
     return tuple(c for c in ENRICHED_COLUMNS if c not in looked_up)
 
 
@@ -131,8 +146,8 @@ def _attached(rows: DataFrame, lookup: Lookup, fields: list[str]) -> DataFrame:
 def reconciled_ledger(tables: LedgerTables, cfg: ReportConfig,
                       columns: tuple[str, ...] = LEDGER_COLUMNS) -> DataFrame:
     """The reconciled ledger's `columns`, repeats kept."""
-    lookups = name_lookups(tables, cfg)
     entries = L.ledger_entries(tables, cfg)
+    lookups = name_lookups(tables, entries, cfg)
     carried = [c for c in entry_columns() if c in columns]
     keys = [x.key for x in lookups if x.key not in carried]
     rows = surviving_entries(entries, lookups, cfg, (*carried, *keys))
@@ -143,11 +158,6 @@ def reconciled_ledger(tables: LedgerTables, cfg: ReportConfig,
             # Without a lookup, a row still counts as often as its id is stored.
             copies = copies * F.col(lookup.times)
             continue
-        if lookup.key == "manager_id":
-            # Managers are few however large the ledger grows.
-            ids = entries.select(F.col("manager_id").alias("id")).filter("id IS NOT NULL").distinct()
-            narrowed = materialize(lookup.table.join(ids, "id", "left_semi"))
-            lookup = replace(lookup, table=narrowed)
         rows = _attached(rows, lookup, fields)
     repeated = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
     return rows.select(*columns, repeated.alias("copy")).select(*columns)

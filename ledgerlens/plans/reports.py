@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ReportConfig
@@ -21,16 +21,22 @@ from ledgerlens.operators import metrics as M
 from ledgerlens.operators import survivors
 from ledgerlens.plans.runtime import materialize
 from ledgerlens.schemas import KPI_COLUMNS, REPORT_COLUMNS
+from ledgerlens.sources.publications import current, publish
 from ledgerlens.sources.sinks import report_path, write_report
 from ledgerlens.sources.tables import LedgerTables, literal_table
 
 
 class ReportPlan:
-    """Lazy frames of one report configuration over one set of tables."""
+    """Lazy frames of one report configuration over one set of tables.
 
-    def __init__(self, tables: LedgerTables, cfg: ReportConfig):
+    `ledger` is a reconciled ledger that is already kept somewhere, such as the current one of a
+    stream; the reports then read it instead of reconciling all history again.
+    """
+
+    def __init__(self, tables: LedgerTables, cfg: ReportConfig, ledger: DataFrame | None = None):
         self.tables = tables
         self.cfg = cfg
+        self.ledger = ledger
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -49,6 +55,8 @@ class ReportPlan:
     @cached_property
     def report_ledger(self) -> DataFrame:
         """The reconciled ledger in the columns that the reports read."""
+        if self.ledger is not None:
+            return materialize(self.ledger.select(*REPORT_COLUMNS))
         return materialize(survivors.reconciled_ledger(self.tables, self.cfg, REPORT_COLUMNS))
 
     @cached_property
@@ -138,28 +146,41 @@ def publishable_referrer_report(report: DataFrame) -> DataFrame:
 REPORTS = ("city_report", "manager_report", "referrer_report")
 
 
+def report_subject(report_date: str) -> str:
+    """The name under which the three reports of a date are published."""
+    return f"report_date={report_date}"
+
+
 def daily_run(plan: ReportPlan, root: str, fmt: str = "parquet") -> DataFrame:
     """Reconcile, compute the three reports and publish them under the report date.
 
-    Returns (stage, row_count) rows. An empty reconciled ledger stops the run before any
-    write and returns only that stage. The reconciled ledger is materialized once and read
-    by the emptiness check and all three reports.
+    Readers see the three reports of one run or those of the run before, never a mixture (see
+    `ledgerlens.sources.publications`). Returns (stage, row_count) rows. An empty reconciled
+    ledger stops the run before any write and returns only that stage. The reconciled ledger is
+    materialized once and read by the emptiness check and all three reports.
     """
     spark = plan.tables.reward_ledger.sparkSession
     n = plan.report_ledger.count()
     counts = [("reconciled_ledger", n)]
     if n:
-        date = plan.cfg.report_date
         outputs = {
             "city_report": plan.city_report(),
             "manager_report": plan.manager_report(),
             "referrer_report": publishable_referrer_report(plan.referrer_report()),
         }
-        for name in REPORTS:
-            counts.append((name, write_report(outputs[name], root, name, date, fmt)))
+        published = publish(spark, root, report_subject(plan.cfg.report_date), outputs, fmt=fmt)
+        counts += published.rows.items()
     return spark.createDataFrame(counts, "stage string, row_count bigint")
 
 
+def published_report(spark: SparkSession, root: str, report: str, report_date: str) -> DataFrame:
+    """A report of the newest complete run for its date."""
+    found = current(spark, root, report_subject(report_date))
+    if found is None:
+        raise ValueError(f"no reports are published for {report_date}")
+    return found.read(spark, report)
+
+
 def sorted_ledger_export(reconciled: DataFrame) -> DataFrame:
     """The reconciled ledger in order-time order, NULL times first."""
     return reconciled.orderBy(F.asc_nulls_first("ordered_at"), F.asc_nulls_first("order_id"))

@@ -31,8 +31,7 @@ def write_report(df: DataFrame, root: str, report: str, report_date: str,
     """
     obs = Observation(f"{report}_{report_date}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    _writer(observed.coalesce(1) if fmt == "csv" else observed, fmt) \
-        .mode("overwrite").save(report_path(root, report, report_date))
+    _writer(observed, fmt).mode("overwrite").save(report_path(root, report, report_date))
     return int(obs.get["rows"])
 
 

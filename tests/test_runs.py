@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlens.config import ReportConfig
 from ledgerlens.operators.history import manager_kpi_history, referrer_report_history
 from ledgerlens.plans.backfill import backfill, finished_dates
-from ledgerlens.plans.reports import ReportPlan, daily_run, export_ledger
+from ledgerlens.plans import reports
+from ledgerlens.plans.reports import ReportPlan, daily_run, export_ledger, published_report
 from ledgerlens.sources.sinks import read_report
 from ledgerlens.testing import normalized_rows
 from tests.ledger_rows import (
@@ -36,7 +37,7 @@ def test_daily_run_publishes_three_reports_and_counts(spark, tables, scratch_dir
     counts = {r.stage: r.row_count for r in daily_run(ReportPlan(tables, CFG), scratch_dir).collect()}
     assert counts == {"reconciled_ledger": 16, "city_report": 3, "manager_report": 3,
                       "referrer_report": 2}
-    ref = read_report(spark, scratch_dir, "referrer_report", "20240315").collect()
+    ref = published_report(spark, scratch_dir, "referrer_report", "20240315").collect()
     assert sorted(r.referrer_created_at for r in ref) == ["2023-01-01", "2023-01-01"]
 
 
@@ -48,8 +49,22 @@ def test_rerun_replaces_the_date_even_when_a_report_became_empty(spark, tables,
                       ["Nobody"])
     counts = {r.stage: r.row_count for r in daily_run(ReportPlan(t2, CFG), scratch_dir).collect()}
     assert counts["manager_report"] == 0
-    assert read_report(spark, scratch_dir, "manager_report", "20240315").count() == 0
-    assert read_report(spark, scratch_dir, "manager_report", "20240316").count() == 3
+    assert published_report(spark, scratch_dir, "manager_report", "20240315").count() == 0
+    assert published_report(spark, scratch_dir, "manager_report", "20240316").count() == 3
+
+
+def test_a_run_that_stops_between_two_reports_changes_nothing(spark, tables, scratch_dir, monkeypatch):
+    daily_run(ReportPlan(tables, CFG), scratch_dir)
+    fewer = ReportPlan(dataclasses.replace(tables, reward_ledger=tables.reward_ledger.filter("order_num = 'o1'")), CFG)
+    with monkeypatch.context() as patch:
+        # The second report fails while it is written.
+        broken = fewer.city_report().select(F.raise_error(F.lit("stopped")).alias("city"))
+        patch.setattr(reports, "manager_report", lambda *_: broken)
+        with pytest.raises(Exception, match="stopped"):
+            daily_run(fewer, scratch_dir)
+    assert published_report(spark, scratch_dir, "city_report", "20240315").count() == 3
+    daily_run(fewer, scratch_dir, fmt="csv")
+    assert published_report(spark, scratch_dir, "city_report", "20240315").count() == 1
 
 
 @pytest.mark.parametrize("as_of", [dt.date(2024, 3, d) for d in (1, 2, 14, 15, 16, 31)]

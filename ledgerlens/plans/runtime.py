@@ -41,7 +41,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 #: Part of the name of folders that hold resumable state; raised when its meaning changes.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def output_root(spark: SparkSession, name: str, source: str) -> str:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import ReportConfig
 from ledgerlens.operators import metrics as M
-from ledgerlens.plans.reports import ReportPlan
+from ledgerlens.plans.reports import ReportPlan, daily_run, published_report
 from ledgerlens.streaming import metrics as SM
-from ledgerlens.streaming.reconcile import StreamLayout, run_reconciliation
+from ledgerlens.streaming.reconcile import StreamLayout, compact, current_reconciled, ledger_state, run_reconciliation
 from ledgerlens.testing import normalized_rows
 from tests.ledger_rows import (
     GOLDEN_CITIES,
@@ -99,3 +99,46 @@ def test_streamed_daily_series_and_lifetime_equal_batch(spark, streamed):
     assert (sorted(r.lifetime_new for r in life.collect())
             == sorted(r.lifetime_new for r in stats.collect()))
     assert life.filter(F.col("lifetime_new") < 0).count() == 0
+
+
+def test_a_refresh_reads_one_snapshot_and_newer_batches(spark, tmp_path, monkeypatch):
+    src, layout = str(tmp_path / "source"), StreamLayout(str(tmp_path / "state"))
+    _write_files(spark, GOLDEN_REWARDS, src, 3)
+    tables, plan = _batch(spark, GOLDEN_REWARDS)
+    want = normalized_rows(plan.reconciled.collect())
+    run_reconciliation(tables, f"{src}/part*", layout, CFG, 1, newer_batches=99)
+
+    # The snapshot's second table fails while it is written: readers keep what they had.
+    with monkeypatch.context() as patch:
+        broken = lambda *args, **more: (_ for _ in ()).throw(RuntimeError("stopped"))
+        patch.setattr("ledgerlens.sources.publications.json.dumps", broken)
+        with pytest.raises(RuntimeError):
+            compact(spark, layout)
+    assert ledger_state(spark, layout).merged == {"adjustments": -1, "orders": -1}
+    assert normalized_rows(current_reconciled(spark, layout).collect()) == want
+
+    assert compact(spark, layout) and not compact(spark, layout)
+    merged = ledger_state(spark, layout).merged
+    assert min(merged.values()) >= 2
+    files = {r[0] for r in ledger_state(spark, layout).adjustments.select(F.input_file_name()).distinct().collect()}
+    assert files and all("/snapshot/" in f for f in files)
+    assert normalized_rows(current_reconciled(spark, layout).collect()) == want
+
+    # Later rows revise orders that only the snapshot holds.
+    _write_files(spark, LATER, str(tmp_path / "late"), 1)
+    os.rename(tmp_path / "late" / "part000", tmp_path / "source" / "part900")
+    after = run_reconciliation(tables, f"{src}/part*", layout, CFG, 1, newer_batches=0)
+    _, plan = _batch(spark, GOLDEN_REWARDS + LATER)
+    assert normalized_rows(after.collect()) == normalized_rows(plan.reconciled.collect())
+    assert ledger_state(spark, layout).merged["orders"] > merged["orders"]
+
+
+def test_reports_of_a_kept_ledger_equal_those_of_all_history(spark, streamed, scratch_dir):
+    tables, _, second = streamed
+    everything, _ = _batch(spark, GOLDEN_REWARDS + LATER)
+    kept = daily_run(ReportPlan(tables, CFG, second), scratch_dir + "-kept")
+    whole = daily_run(ReportPlan(everything, CFG), scratch_dir + "-whole")
+    assert kept.collect() == whole.collect()
+    for report in ("city_report", "manager_report", "referrer_report"):
+        assert published_report(spark, scratch_dir + "-kept", report, "20240315").collect() == \
+            published_report(spark, scratch_dir + "-whole", report, "20240315").collect()

@@ -30,9 +30,10 @@ RECORD_KIND_LABELS: tuple[tuple[str, str], ...] = (
     ("forfeiture", "作废"),  # void
 )
 
-# The billing label that marks an acquisition, the record label of an adjustment, the text
+# The billing labels that mark an acquisition and a renewal, the record label of an adjustment, the text
 # that replaces a missing adjustment reason, and the city of a manager with no known city.
 ACQUISITION_LABEL = "有效拉新"
+RENEWAL_LABEL = "续租"
 ADJUSTMENT_LABEL = "调整单"
 NO_REASON = "无"
 UNKNOWN_CITY = "未知"
@@ -66,6 +67,7 @@ class ReportConfig:
     tracked_managers_table: bool = False
     unknown_city: str = UNKNOWN_CITY
     acquisition_label: str = ACQUISITION_LABEL
+    renewal_label: str = RENEWAL_LABEL
     adjustment_label: str = ADJUSTMENT_LABEL
     no_reason: str = NO_REASON
     billing_type_labels: tuple[tuple[str, str], ...] = BILLING_TYPE_LABELS

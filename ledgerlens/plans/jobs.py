@@ -16,7 +16,7 @@ from ledgerlens.operators import chains as CH
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators import history as H
-from ledgerlens.operators import survivors
+from ledgerlens.operators import movements, rewards, survivors
 from ledgerlens.plans.backfill import backfill
 from ledgerlens.plans.reports import (
     ReportPlan,
@@ -26,6 +26,7 @@ from ledgerlens.plans.reports import (
     unmatched_tracked_managers,
 )
 from ledgerlens.plans.runtime import STATE_VERSION, output_root
+from ledgerlens.plans.settlement import settle
 from ledgerlens.sources.sinks import read_report
 from ledgerlens.streaming import metrics as SM
 from ledgerlens.streaming.reconcile import StreamLayout, run_reconciliation
@@ -238,6 +239,45 @@ def referrer_monthly_new_job(spark: SparkSession, location: str,
     return M.referrer_monthly_new(plan_for(spark, location, cfg).report_rows, cfg)
 
 
+# --- Movements ------------------------------------------------------------------------------
+
+def manager_reassignment_history_job(spark: SparkSession, location: str) -> DataFrame:
+    """Per referrer, the days on which the ledger's manager id changes."""
+    return movements.manager_reassignments(scan_tables(spark, location).reward_ledger)
+
+
+def active_referrer_growth_job(spark: SparkSession, location: str,
+                               cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Per manager and month: active referrers gained and lost against the month before."""
+    return movements.active_referrer_growth(plan_for(spark, location, cfg).report_rows, cfg)
+
+
+def customer_retention_cohorts_job(spark: SparkSession, location: str,
+                                   cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Monthly cohorts of new customers and how many renewed in each month after."""
+    return movements.retention_cohorts(plan_for(spark, location, cfg).report_rows, cfg)
+
+
+# --- Rewards --------------------------------------------------------------------------------
+
+def reward_settlement_run_job(spark: SparkSession, location: str) -> DataFrame:
+    """Publish every referrer's monthly statements and the rows set aside; returns the statements."""
+    root = output_root(spark, "reward_settlement", location)
+    return settle(scan_tables(spark, location).reward_ledger, root).read(spark, "statements")
+
+
+def unrecovered_cancellation_rewards_job(spark: SparkSession, location: str,
+                                         cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Cancelled orders with rewards still to be taken back."""
+    return rewards.unrecovered_cancellations(scan_tables(spark, location).reward_ledger, cfg)
+
+
+def city_acquisition_cost_job(spark: SparkSession, location: str,
+                              cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Per cost-bearing city and month: what a new customer cost in rewards."""
+    return rewards.city_acquisition_cost(scan_tables(spark, location), cfg)
+
+
 # --- Reports ------------------------------------------------------------------------------
 
 def city_report_job(spark: SparkSession, location: str,
@@ -340,6 +380,15 @@ def daily_report_run_job(spark: SparkSession, location: str,
     return daily_run(plan_for(spark, location, cfg), root)
 
 
+def incremental_report_run_job(spark: SparkSession, location: str,
+                               cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """The daily run over a kept ledger: only ledger files that arrived since the last run are
+    reconciled; returns the same stage row counts."""
+    tables, ledger = _streamed(spark, location, cfg, "incremental_report_run")
+    root = output_root(spark, "incremental_reports", location)
+    return daily_run(ReportPlan(tables, cfg, ledger), root)
+
+
 def sorted_ledger_export_job(spark: SparkSession, location: str,
                              cfg: ReportConfig = PROGRAMME) -> DataFrame:
     """Write the order-time-sorted ledger under the report date and return it, sorted."""

@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding of whole documents.
 
-A text is split into words, and every distinct word of a batch is encoded once: the symbols of
-all words lie in one flat array, and each pass finds the known pairs by binary search over the
+A text is split into words, and the words that a task has not met lately are encoded together:
+the symbols of all words lie in one flat array, and each pass finds the known pairs by binary search over the
 sorted pair keys and merges, in every word at once, those of the word's lowest rank. Token ids
 travel as binary columns of little-endian unsigned 32-bit integers.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
@@ -30,6 +30,8 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+#: Stretches whose ids a task keeps from one batch to the next; beyond that it starts anew.
+KNOWN = 1 << 19
 _SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 #: Spaces that do not stand alone between two other characters.
 _LOOSE = rf" {_SPACE}|{_SPACE} |\A | \z"
@@ -54,6 +56,10 @@ class Vocabulary:
     starts: np.ndarray
     lengths: np.ndarray
     special: dict[str, int]
+    #: Stretches of text that were encoded before, their ids one after the other and where these end.
+    places: dict[str, int] = field(default_factory=dict)
+    known_ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))
+    known_ends: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -111,8 +117,9 @@ class Vocabulary:
             symbols, owner, pair = symbols[keep], owner[keep], pair[keep]
             stale = moved[chosen]
             pair[stale] = never
-            stale = np.unique(np.concatenate((stale, stale - 1)))
-            stale = stale[(stale >= 0) & (stale < len(symbols) - 1)]
+            beside = np.zeros(len(symbols) + 1, bool)
+            beside[stale] = beside[stale - 1] = True
+            stale = np.flatnonzero(beside[: max(len(symbols) - 1, 0)])
         ids, owners = np.concatenate([np.zeros(0, np.int64), *done_ids]), np.concatenate([np.zeros(0, np.int64), *done_owners])
         return ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
 
@@ -128,8 +135,8 @@ class Vocabulary:
         """The ids of all texts, one text after the other, and where each text's ids begin and end.
 
         A space between two other characters always begins a word. So the stretches between
-        such spaces are encoded by themselves, each distinct one once. A text with other
-        spaces, or with special tokens, is a stretch of its own.
+        such spaces are encoded by themselves, and their ids are kept for later texts. A text
+        with other spaces, or with special tokens, is a stretch of its own.
         """
         whole = pc.match_substring_regex(texts, _LOOSE)
         for token in self.special:
@@ -143,8 +150,11 @@ class Vocabulary:
         spaced = coded.dictionary.to_pylist()
         firsts = parts.take(pa.array(offsets[:-1])).to_pylist()
 
-        found = WORDS.findall("".join(map(" ".__add__, spaced)))
-        ends = np.searchsorted(np.cumsum([*map(len, found)]), np.cumsum([len(s) + 1 for s in spaced])) + 1
+        if len(self.places) + len(spaced) > KNOWN:
+            self.places, self.known_ids, self.known_ends = {}, self.known_ids[:0], self.known_ends[:1]
+        new = [s for s in spaced if s not in self.places]
+        found = WORDS.findall("".join(map(" ".__add__, new)))
+        ends = np.searchsorted(np.cumsum([*map(len, found)]), np.cumsum([len(s) + 1 for s in new])) + 1
         others = [self._split(t) for t in (*firsts, *apart)]
         words = [*found, *chain.from_iterable(others)]
         ids, lengths = self._encode_words([b"" if isinstance(w, tuple) else w.encode() for w in words])
@@ -152,18 +162,25 @@ class Vocabulary:
             ids = np.insert(ids, np.cumsum(lengths)[special], [self.special[words[i][0]] for i in special])
             lengths[special] = 1
         word_ends = np.concatenate((ends, len(found) + np.cumsum([*map(len, others)]))).astype(np.int64)
-        id_ends = np.append(0, np.cumsum(lengths))[np.append(0, word_ends)]
+        id_ends = np.append(0, np.cumsum(lengths))[word_ends]
+
+        # The known stretches, with the new ones among them, and then the others.
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        all_ids = np.concatenate((self.known_ids, ids.astype(np.uint32)))
+        all_ends = np.concatenate((self.known_ends, len(self.known_ids) + id_ends))
+        self.known_ends = all_ends[: len(self.places) + 1].copy()
+        self.known_ids = all_ids[: self.known_ends[-1]].copy()
 
         count = np.ones(len(texts), np.int64)
         count[~whole] = np.diff(offsets)
         first = np.cumsum(count) - count
         stretch = np.empty(int(count.sum()), np.int64)
-        stretch[ragged(first[~whole], count[~whole])] = coded.indices.to_numpy()
-        stretch[first[~whole]] = len(spaced) + np.arange(len(firsts))
-        stretch[first[whole]] = len(spaced) + len(firsts) + np.arange(len(apart))
-        sizes = np.diff(id_ends)[stretch]
-        flat = ids.astype(np.uint32)[ragged(id_ends[:-1][stretch], sizes)]
-        return flat, np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(count))]
+        at = np.fromiter(map(self.places.__getitem__, spaced), np.int64, len(spaced))
+        stretch[ragged(first[~whole], count[~whole])] = at[coded.indices.to_numpy()]
+        stretch[first[~whole]] = len(self.places) + np.arange(len(firsts))
+        stretch[first[whole]] = len(self.places) + len(firsts) + np.arange(len(apart))
+        sizes = np.diff(all_ends)[stretch]
+        return all_ids[ragged(all_ends[:-1][stretch], sizes)], np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(count))]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell; bytes that are no valid UTF-8 become U+FFFD."""
@@ -171,11 +188,12 @@ class Vocabulary:
         return self.spelling[ragged(self.starts[ids], self.lengths[ids])].tobytes().decode(errors="replace")
 
 
-def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False) -> DataFrame:
     """The token ids of every text as the tokenizer of the ``vocabulary`` file gives them.
 
-    Returns the id column and ``ids`` (binary), a row for each row of ``docs``. Null texts
-    count as empty and have no ids; the text of a special token stands for that token.
+    Returns the id column and ``ids`` (binary), a row for each row of ``docs``, and with
+    ``decoded`` also ``text``, which the ids spell. Null texts count as empty and have no ids;
+    the text of a special token stands for that token.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(vocabulary))
 
@@ -183,12 +201,15 @@ def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_col
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, ends = shared.value.encode(part["text"])
-                column = [ids[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(column, pa.binary())], ["id", "ids"])
+                each = [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+                columns = {"id": part["id"], "ids": pa.array([i.tobytes() for i in each], pa.binary())}
+                if decoded:
+                    columns["text"] = pa.array([shared.value.decode(i) for i in each], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encoded, f"id {kind}, ids binary").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(encoded, f"id {kind}, ids binary" + ", text string" * decoded).withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, vocabulary: str, column: str = "ids", text_column: str = "text") -> DataFrame:

@@ -66,7 +66,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids and the text that they decode to, as digests."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    texts = bpe.decode(bpe.encode(docs, vocabulary()), vocabulary())
+    texts = bpe.encode(docs, vocabulary(), decoded=True)
     tokens = (F.octet_length("ids") / 4).cast("long")
     return texts.select("doc_id", tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -75,5 +75,6 @@ def without_repeated_passages(docs: DataFrame, words: int = 51, anchor: int = 16
         rows = [(text or "", 0) if found is None else cut(text or "", found, words) for text, found in zip(texts, spans)]
         return pd.DataFrame(rows, columns=_RESULT)
 
-    joined = docs.withColumns(key).join(spans, ["doc", "body"], "left").withColumn("_kept", kept(text_column, "spans"))
-    return joined.select(*docs.columns, "_kept.*")
+    # As in the quality rules, this keeps Spark from running the function twice.
+    rows = docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in key.items())).join(spans, ["doc", "body"], "left")
+    return rows.select("row", kept.asNondeterministic()(F.col("row")[text_column], "spans").alias("kept")).select("row.*", "kept.*")

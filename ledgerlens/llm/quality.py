@@ -101,7 +101,8 @@ def assess(docs: DataFrame, rules: LineRules = LineRules(), text_column: str = "
         rows = [measure(text or "", rules) for text in texts]
         return pd.DataFrame(rows, columns=[*_RESULT[:6], "clean_text"])
 
-    found = without(docs, _RESULT, text_column).withColumn("_found", measured(text_column))
+    # Spark copies a deterministic function into a later filter on its result, and runs it twice.
+    found = without(docs, _RESULT, text_column).withColumn("_found", measured.asNondeterministic()(text_column))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         found.select(*(c for c in found.columns if c != "_found"), "_found.*")

@@ -190,5 +190,6 @@ def without_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, id_co
             rows.append((left, left.decode(errors="ignore"), len(text), len(text) - len(left), runs))
         return pd.DataFrame(rows, columns=_RESULT)
 
-    joined = docs.withColumns(key).join(spans, ["doc", "body"], "left").withColumn("_kept", kept(plain, "spans"))
-    return joined.select(*docs.columns, "_kept.*")
+    rows = docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in key.items())).join(spans, ["doc", "body"], "left")
+    text = F.coalesce(F.col("row")[text_column], F.lit("")).cast("binary")
+    return rows.select("row", kept(text, "spans").alias("kept")).select("row.*", "kept.*")

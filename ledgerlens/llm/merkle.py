@@ -145,14 +145,16 @@ class _Chunks:
 
 
 def _whole_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Sorted nodes in tables that end with a chunk, and the row at which each chunk starts."""
+    """Sorted nodes in tables of about ``CHUNK`` rows that end with a chunk, and the row at which each chunk starts."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if rest is None else pa.concat_tables([rest, table])
         starts = _starts(table)
-        if len(starts) > 1:
-            yield table.slice(0, starts[-1]), starts[:-1]
+        edges = np.flatnonzero(np.diff(starts // CHUNK, prepend=-1))
+        for a, b in zip(edges, np.append(edges[1:], len(starts) - 1)):
+            if b > a:
+                yield table.slice(starts[a], starts[b] - starts[a]), starts[a:b] - starts[a]
         rest = table.slice(starts[-1]) if len(starts) else table
     if rest is not None and rest.num_rows:
         yield rest, _starts(rest)

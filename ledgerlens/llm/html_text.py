@@ -27,16 +27,36 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text of the page.
 HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas audio video select textarea button".split())
-#: Elements for what surrounds an article.
-FURNITURE = frozenset("nav footer aside form menu dialog fieldset".split())
+#: Elements for what surrounds an article; none of their text is main text.
+FURNITURE = frozenset("nav footer aside menu".split())
+#: Elements that surround an article too, but are also put around whole pages.
+WRAPPERS = frozenset("form dialog fieldset".split())
 #: Words in an element's class, id or role that name what surrounds an article.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert author-bio banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies copyright disclaimer discussion disqus footer form gdpr login masthead menu modal nav"
-    " navbar navigation newsletter notice notices notification pagination popup promo promoted promotion recommended"
-    " related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe tags"
-    " toolbar topbar widget".split()
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright disclaimer footer gdpr"
+    " login masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup recommended"
+    " related sidebar signup skip subscribe topbar".split()
 )
+ADVERT_NAMES = frozenset("ad ads advert advertisement advertisements adverts promo promoted promotion sponsor sponsored".split())
+COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply respond".split())
+#: Names of small page parts that whole pages carry as well; the text in them decides.
+UNSURE_NAMES = frozenset("form search share sharing social tags toolbar widget".split())
+#: Words that may follow such a name without changing what it names, as in "comment-list".
+PART_NAMES = frozenset(
+    "area articles author bar block body bottom box button buttons column container content header inner item items left link links"
+    " list meta panel posts right section slot stories text title top unit wrap wrapper".split()
+)
+#: Words that say how a page is laid out or what it lacks, as in "no-sidebar".
+LAYOUT_NAMES = frozenset("has hide is layout no non not show with without".split())
+#: Elements that end open elements whose end tags may be left out, and which these are.
+ENDS = dict.fromkeys(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4"
+    " h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split(), frozenset(["p"])
+) | {
+    "li": frozenset("p li".split()), **dict.fromkeys(("dt", "dd"), frozenset("p dt dd".split())),
+    **dict.fromkeys(("td", "th"), frozenset("p td th caption".split())), "tr": frozenset("p td th tr caption".split()),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), frozenset("p td th tr thead tbody tfoot caption".split())),
+}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Comments, elements whose content is never markup, tags, declarations and a cut-off last tag.
 _MARKUP = re.compile(
@@ -47,13 +67,17 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-_NAME = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_UNSEEN = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+#: How surely an element surrounds an article: the text decides, unless it holds the article, always.
+UNSURE, NAMED, ALWAYS = 1, 2, 3
 
 #: Words and linked share of neighbours: none, a label, a menu, a block with many links, a paragraph.
 _NEIGHBOURS = ((0, 0.0), (1, 0.0), (2, 1.0), (12, 0.6), (50, 0.0))
 
 #: The labelled table: words and linked share of a block, of the block before and of the block
-#: after it; whether it stands in furniture, in an article and in a heading; whether it is main text.
+#: after it; whether it stands in furniture (0.5: by an unsure name), in an article and in a heading;
+#: whether it is main text.
 LABELLED = (
     # Article paragraphs, long and short, also without an article element around them.
     (60, 0.00, 45, 0.0, 52, 0.0, 0, 1, 0, 1),
@@ -117,6 +141,10 @@ LABELLED = (
     # Long lists of links, and short labels between a menu and another short block.
     *((w, 1.0, 4, 1.0, *n, 0, 0, 0, 0) for w in (20, 60) for n in ((2, 1.0), (6, 0.0))),
     *((w, 0.0, 2, 1.0, *n, 0, 0, 0, 0) for w in (1, 4, 8, 12) for n in ((0, 0.0), (6, 0.0), (2, 1.0))),
+    # Under an unsure name: long blocks with few links, and the headings right before these.
+    *((*b, *p, *n, 0.5, a, 0, 1) for b in ((16, 0.0), (40, 0.3)) for p in _NEIGHBOURS for n in _NEIGHBOURS for a in (0, 1)),
+    *((*b, *p, *n, 0.5, a, 0, 0) for b in ((3, 0.0), (12, 0.0), (4, 1.0), (40, 0.9)) for p in _NEIGHBOURS for n in _NEIGHBOURS for a in (0, 1)),
+    *((w, 0.0, *p, *n, 0.5, a, 1, n[0] > 12) for w in (1, 5, 12) for p in _NEIGHBOURS for n in (*_NEIGHBOURS, (16, 0.0)) for a in (0, 1)),
 )
 
 
@@ -158,35 +186,64 @@ def grown(table: np.ndarray) -> Leaf:
     return leaf
 
 
+def _named(name: str) -> str | None:
+    """The word of a class, id or role that says what its element is, if that is furniture.
+
+    In a name of several words, only words for parts of an element may follow it.
+    """
+    words = [w.lower() for w in _WORD.findall(name)]
+    while len(words) > 1 and words[-1] in PART_NAMES:
+        words.pop()
+    return words[-1] if words and LAYOUT_NAMES.isdisjoint(words) else None
+
+
 @lru_cache(1 << 16)
-def _kind(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element surrounds articles by its name, class, id or role, and whether it is hidden."""
-    named, hidden = set(), tag in HIDDEN
+def _kind(tag: str, attributes: str, in_article: bool) -> tuple[int, bool]:
+    """How surely an element surrounds articles by its name, class, id or role, and whether it is hidden."""
+    names, hidden = set(), tag in HIDDEN
     for key, *values in _ATTRIBUTE.findall(attributes):
-        hidden |= key.lower() == "hidden"
-        if key.lower() in ("class", "id", "role"):
-            named.update(_NAME.findall("".join(values).lower()))
-    structural = tag in ("html", "body", "main", "article")
-    return tag in FURNITURE or not structural and not named.isdisjoint(FURNITURE_NAMES), hidden
+        key, value = key.lower(), "".join(values)
+        hidden |= key == "hidden" or key == "style" and _UNSEEN.search(value) is not None
+        # The sections of an article have ids after their headings.
+        topic = key == "id" and in_article and (tag == "section" or tag in HEADINGS)
+        if key in ("class", "id", "role"):
+            found = set(map(_named, value.split()))
+            names |= found & (COMMENT_NAMES - {"discussion"}) if topic else found
+    if tag in INLINE:
+        # Inside a line, other names mark words of the text.
+        return NAMED * (not names.isdisjoint(ADVERT_NAMES)), hidden
+    if tag in FURNITURE:
+        return ALWAYS, hidden
+    if tag in ("html", "body", "main"):
+        return 0, hidden
+    if not names.isdisjoint(COMMENT_NAMES):
+        return ALWAYS, hidden
+    if tag in WRAPPERS or not names.isdisjoint(FURNITURE_NAMES | ADVERT_NAMES):
+        return NAMED, hidden
+    return UNSURE * (not names.isdisjoint(UNSURE_NAMES)), hidden
 
 
-def blocks(page: str) -> list[tuple[str, int, int, bool, bool, bool]]:
+def blocks(page: str) -> list[tuple[str, int, int, float, bool, bool]]:
     """Text, words, linked words and surroundings (furniture, article, heading) of each block."""
-    found: list[tuple[str, int, int, bool, bool, bool]] = []
+    found: list[tuple[str, int, int, float, bool, bool]] = []
     text: list[str] = []
-    open_elements: list[tuple[str, bool, bool]] = []
-    furniture = articles = hidden = linked = at = 0
-    in_link = heading = False
+    #: Open elements, each with the surroundings that hold again after it.
+    open_elements: list[tuple[str, int, bool, bool]] = []
+    furniture = linked = at = 0
+    article = hidden = in_link = heading = False
+    #: Main and article elements met so far, and the open inline element that is left out.
+    met: set[str] = set()
+    left_out, nested, depth = "", 0, 0
 
     def end_block() -> None:
         block = " ".join("".join(text).split())
         if block:
-            found.append((block, block.count(" ") + 1, linked, furniture > 0, articles > 0, heading))
+            found.append((block, block.count(" ") + 1, linked, (0.0, 0.5, 1.0, 1.0)[furniture], article, heading))
         text.clear()
 
     for token in _MARKUP.finditer(page):
         start = token.start()
-        if start > at and not hidden:
+        if start > at and not hidden and not left_out:
             data = page[at:start]
             text.append(unescape(data) if "&" in data else data)
             if in_link:
@@ -201,30 +258,46 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool, bool]]:
                 text.append(" ")
             elif tag == "a":
                 in_link = not slash
+            if left_out:
+                nested += (tag == left_out) * (-1 if slash else 1)
+                left_out = left_out if nested else ""
+            elif attributes and not slash and tag not in VOID and any(_kind(tag, attributes, article)):
+                left_out, nested, depth = tag, 1, len(open_elements)
             continue
         end_block()
         linked, heading = 0, not slash and tag in HEADINGS
-        if tag in VOID:
-            continue
         if not slash:
-            odd, unseen = _kind(tag, attributes)
-            # A page's own header is furniture; an article's header holds its title.
-            odd |= tag == "header" and not articles
-            open_elements.append((tag, odd, unseen))
-            furniture, hidden, articles = furniture + odd, hidden + unseen, articles + (tag in ("article", "main"))
-        elif any(name == tag for name, _, _ in reversed(open_elements)):
+            ended = ENDS.get(tag, ())
+            while open_elements and open_elements[-1][0] in ended:
+                _, furniture, hidden, article = open_elements.pop()
+        elif any(name == tag for name, *_ in reversed(open_elements)):
             # Elements left open inside end here too.
             name = None
             while name != tag:
-                name, odd, unseen = open_elements.pop()
-                furniture, hidden, articles = furniture - odd, hidden - unseen, articles - (name in ("article", "main"))
-    if not hidden:
+                name, furniture, hidden, article = open_elements.pop()
+        if len(open_elements) < depth:
+            left_out, depth = "", 0
+        if slash or tag in VOID:
+            continue
+        open_elements.append((tag, furniture, hidden, article))
+        sure, unseen = _kind(tag, attributes, article)
+        if tag == "header" and not article:
+            # A page's own header is furniture; an article's header holds its title.
+            sure = max(sure, NAMED)
+        if tag in ("article", "main"):
+            # The first one is what the page is about, whatever it and the elements around it are called.
+            if tag not in met and max(furniture, sure) < ALWAYS:
+                furniture = sure = 0
+                met.add(tag)
+            article = True
+        furniture, hidden = max(furniture, sure), hidden or unseen
+    if not hidden and not left_out:
         text.append(unescape(page[at:]))
     end_block()
     return found
 
 
-def features(found: list[tuple[str, int, int, bool, bool, bool]]) -> np.ndarray:
+def features(found: list[tuple[str, int, int, float, bool, bool]]) -> np.ndarray:
     """The table's features for each block; beyond the first and last block there are no words."""
     words = np.array([0, *(b[1] for b in found), 0], float)
     linked = np.minimum(np.array([0, *(b[2] for b in found), 0]) / np.maximum(words, 1), 1)

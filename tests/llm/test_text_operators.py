@@ -196,6 +196,31 @@ def test_long_blocks_are_main_text_without_an_article_element(spark):
     assert all(text in r["text"] and "Home" not in r["text"] for r in found)
 
 
+#: Made-up pages and their main text: misleading names, left-out end tags, adverts in a line, hidden text.
+LONG = " ".join(["The boats came home late."] * 8)
+ODD_PAGES = {
+    '<div class="page no-sidebar"><div class="text"><p>Real text</div></div>': "Real text",
+    '<div class="sidebar"><article class="post"><p>Real text</article></div>': "Real text",
+    '<form id="page"><nav>Home</nav><article>Real text</article></form>': "Real text",
+    f'<div class="search"><h1>Boats</h1><p>{LONG}</p><p>Search</p></div>': f"Boats\n\n{LONG}",
+    '<article><p>One<section id="discussion"><h2>Discussion</h2><p>Two</section></article>': "One\n\nDiscussion\n\nTwo",
+    "<article><p class=ad>Buy now<p>Real text<p>More</article>": "Real text\n\nMore",
+    '<article><ul><li>one<li class="share">Share<li>two<li>three</ul></article>': "one\n\ntwo\n\nthree",
+    '<article><p>Real <span class="advert">Buy <span>now</span></span> text</article>': "Real text",
+    '<article><p>One <span class="advert">Buy now<p>Two</article>': "One\n\nTwo",
+    '<article><div style="display: none">Hidden</div><p>Seen</article>': "Seen",
+    f'<article><p>Text</article><div id="comment-12"><p>{LONG}</div><div class="relatedPosts"><article>More</article></div>': "Text",
+    f'<main><p>Text<section class="comment-list"><article class="comment"><p>{LONG}</article></section></main>': "Text",
+    "<table><tr><td class=menu>Menu<td><article>Text</article></table>": "Text",
+}
+
+
+def test_names_and_open_elements_cost_no_main_text(spark):
+    pages = spark.createDataFrame(list(enumerate(ODD_PAGES)), "page_id long, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.main_text(pages).collect()}
+    assert found == dict(enumerate(ODD_PAGES.values()))
+
+
 def test_archives_give_back_every_page(spark, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 3000)
     pages = [(i, f"http://site/{i}", f"{i % 3}" * 1500) for i in range(9)] + [(20, None, None), (21, "u", "short"), (22, "u", "short")]

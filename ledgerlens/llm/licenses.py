@@ -1,15 +1,16 @@
 """Licence notices, found through a positional index of their rarest words.
 
-For each template, the words of its key phrase that are rarest in the corpus are looked up in a
-file. Their positions, shifted by their places in the template, must agree on where the notice
-begins; then the key phrase itself is verified word by word. All of it is array expressions.
+The index lists, for each word that is among the rarest of a template's key phrase, the templates
+and the places in them where it stands. A file looks up the words that it shares with the index.
+Their positions, shifted by their places in a template, must agree on where its key phrase begins;
+then the phrase itself is verified word by word. So a file meets only the templates whose rare words
+it holds, however many there are. All of it is array expressions.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from ledgerlens.llm.frames import without
 
 #: What separates words: ASCII characters other than letters and digits.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A place is one number: the template times this, plus the word of the file at which its phrase begins.
+_PLACES = 1 << 32
 _RESULT = ["n_words", "n_notices", "first_word", "last_word", "labels", "score"]
 
 
@@ -77,33 +80,27 @@ def rarest(docs: DataFrame, words: str, templates: tuple[Template, ...], most: i
     return {t: sorted(dict.fromkeys(t.phrase.split()), key=lambda w: (-idf(w), w))[:most] for t in templates}
 
 
-def _starts(template: Template, rare: list[str], words: str, hits: str) -> Column:
-    """The words of a file at which the key phrase of ``template`` begins."""
-    phrase = template.phrase.split()
+def _index(templates: tuple[Template, ...], rare: dict[Template, list[str]]) -> Column:
+    """The postings of every rare word: template, place in its phrase, and the word's rank there."""
+    postings: dict[str, list[Column]] = {}
+    for number, template in enumerate(templates):
+        phrase = template.phrase.split()
+        # A phrase of one word agrees with itself.
+        for rank, word in enumerate((rare[template] * 2)[:2]):
+            entries = [F.struct(F.lit(rank).alias("rank"), F.lit(number).alias("template"), F.lit(i).alias("at")) for i, w in enumerate(phrase) if w == word]
+            postings.setdefault(word, []).extend(entries)
+    return F.array(*(F.struct(F.lit(w).alias("word"), F.array(*p).alias("postings")) for w, p in postings.items()))
 
-    def shifted(word: str) -> Column:
-        # A word that the phrase repeats may be met at either of its places.
-        at = [i for i, w in enumerate(phrase) if w == word]
-        places = F.filter(hits, lambda h: h["word"] == word)
-        return F.flatten(F.transform(places, lambda h: F.array(*(h["at"] - i for i in at))))
 
-    agreed = shifted(rare[0])
-    for word in rare[1:]:
-        agreed = F.array_intersect(agreed, shifted(word))
-    written = _array(phrase)
-    return F.filter(F.array_distinct(agreed), lambda s: (s >= 0) & (F.slice(words, F.greatest(s, F.lit(0)) + 1, len(phrase)) == written))
+def _candidates(met: str, words: str, rank: int) -> Column:
+    """The places that the postings with this ``rank`` point to, for the index entries ``met`` in a file."""
 
+    def places(entry: Column) -> Column:
+        found = F.filter(F.transform(words, lambda w, i: F.when(w == entry["word"], i)), lambda i: i.isNotNull())
+        fitting = lambda at: F.filter(entry["postings"], lambda p: (p["rank"] == rank) & (p["at"] <= at))
+        return F.flatten(F.transform(found, lambda at: F.transform(fitting(at), lambda p: p["template"] * F.lit(_PLACES) + at - p["at"])))
 
-def _agreement(template: Template, words: str, starts: Column) -> Column:
-    """The largest share of the template's words found in place around its phrase."""
-    full = template.words.split()
-    places = F.transform(_array(full), lambda w, i: F.struct(w.alias("word"), i.alias("at")))
-
-    def share(start: Column) -> Column:
-        met = F.filter(places, lambda p: F.get(words, start - template.shift + p["at"]) == p["word"])
-        return F.size(met) / len(full)
-
-    return F.coalesce(F.array_max(F.transform(starts, share)), F.lit(0.0))
+    return F.flatten(F.transform(met, places))
 
 
 def scan(
@@ -119,29 +116,38 @@ def scan(
     share of a template's words found in place, 0 if none is). They take the place of columns
     with their names.
     """
-    lower = F.translate(F.coalesce(text_column, F.lit("")), ascii_uppercase, ascii_lowercase)
+    # The Kelvin sign is the only letter beyond ASCII whose lower case is an ASCII letter.
+    lower = F.lower(F.replace(F.coalesce(text_column, F.lit("")), F.lit("\u212a"), F.lit("\u0138")))
     docs = without(docs, [*_RESULT, "statement_labels"], text_column).withColumn("_words", F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)))
     templates = (*statements, *notices)
     rare = rarest(docs, "_words", templates)
-    index = _array(sorted({w for words in rare.values() for w in words}))
-    # Most files hold none of the rare words, and their words are not walked at all.
-    numbered = F.transform("_words", lambda w, i: F.struct(w.alias("word"), i.alias("at")))
-    hits = F.when(F.arrays_overlap("_words", index), F.filter(numbered, lambda h: F.array_contains(index, h["word"])))
-    docs = docs.withColumn("_hits", hits)
-    none = F.array().cast("array<int>")
-    starts = [F.when(F.col("_hits").isNotNull(), _starts(t, rare[t], "_words", "_hits")).otherwise(none) for t in templates]
-    found = docs.withColumn("_starts", F.array(*starts))
-    at = lambda i: F.col("_starts")[i]
-    base = F.flatten(F.slice("_starts", 1, len(statements)))
-
-    def labels(count: int) -> Column:
-        given = F.array(*(F.when(F.size(at(i)) > 0, t.label) for i, t in enumerate(templates[:count])))
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(given))), ",")
-
-    score = F.greatest(*(_agreement(t, "_words", at(i)) for i, t in enumerate(templates)))
+    phrases, full = (F.array(*(_array(text.split()) for text in texts)) for texts in zip(*((t.phrase, t.words) for t in templates)))
+    shifts, names = F.array(*(F.lit(t.shift) for t in templates)), F.array(*(F.lit(t.label) for t in templates))
+    template, start = (lambda place: (place / _PLACES).cast("int")), (lambda place: (place % _PLACES).cast("int"))
+
+    def stands(place: Column) -> Column:
+        phrase = F.get(phrases, template(place))
+        return F.slice("_words", start(place) + 1, F.size(phrase)) == phrase
+
+    def agreement(place: Column) -> Column:
+        """The share of the template's words found in place around its phrase."""
+        words, begin = F.get(full, template(place)), start(place) - F.get(shifts, template(place))
+        return F.size(F.filter(words, lambda w, i: F.get("_words", begin + i) == w)) / F.size(words)
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: F.get(names, template(p))))), ",")
+
+    # Most files share no word with the index, and their words are not walked again.
+    shared = F.array_intersect("_words", _array(sorted({w for words in rare.values() for w in words})))
+    met = F.filter(_index(templates, rare), lambda entry: F.array_contains("_shared", entry["word"]))
+    agreed = F.array_intersect(_candidates("_met", "_words", 0), _candidates("_met", "_words", 1))
+    found = docs.withColumn("_shared", shared).withColumn("_met", F.when(F.size("_shared") > 0, met))
+    found = found.withColumn("_places", F.coalesce(F.filter(agreed, stands), F.array().cast("array<long>")))
+    found = found.withColumn("_stated", F.filter("_places", lambda p: p < len(statements) * _PLACES))
+    starts = F.transform("_stated", start)
     return found.withColumns({
-        "n_words": F.size("_words").cast("long"), "n_notices": F.size(base).cast("long"),
-        "first_word": F.array_min(base).cast("long"), "last_word": F.array_max(base).cast("long"),
-        "statement_labels": labels(len(statements)), "labels": labels(len(templates)),
-        "score": F.when(F.col("_hits").isNull(), 0.0).otherwise(score),
-    }).drop("_words", "_hits", "_starts")
+        "n_words": F.size("_words").cast("long"), "n_notices": F.size("_stated").cast("long"),
+        "first_word": F.array_min(starts).cast("long"), "last_word": F.array_max(starts).cast("long"),
+        "statement_labels": labels(F.col("_stated")), "labels": labels(F.col("_places")),
+        "score": F.coalesce(F.array_max(F.transform("_places", agreement)), F.lit(0.0)),
+    }).drop("_words", "_shared", "_met", "_places", "_stated")

@@ -196,6 +196,36 @@ def test_long_blocks_are_main_text_without_an_article_element(spark):
     assert all(text in r["text"] and "Home" not in r["text"] for r in found)
 
 
+def test_places_of_licences_match_brute_force(spark):
+    # Made-up texts of words from the phrases, so that whole, cut, overlapping and repeated phrases occur.
+    rng = np.random.default_rng(4)
+    more = tuple(licenses.Template(f"own-{i}", f"see the own license {i} now", f"own license {i}") for i in range(40))
+    more += (licenses.Template("twice", "by by by", "by by"), licenses.Template("word", "a wtfpl text", "wtfpl"))
+    phrases = [t.phrase for t in (*licenses.STATEMENTS, *licenses.NOTICES, *more)]
+    words = [*{w for p in phrases for w in p.split()}, "License", "\u212aey", "İs", "é", "x" * 5000]
+    pick = lambda: str(rng.choice(phrases if rng.random() < 0.4 else words))
+    texts = [rng.choice([" ", ", ", "\n"]).join(pick() for _ in range(rng.integers(0, 30))).replace("mit", "MIT") for _ in range(300)]
+    texts += [None, "", "by by by by", "CC-BY-NC cc.by\x00nc", "wtfpl"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, Labels string")
+    rows = licenses.scan(docs, notices=(*licenses.NOTICES, *more)).collect()
+    assert len(rows) == len(texts)
+    lower = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
+    for row in rows:
+        plain = re.findall(licenses.WORD, (texts[row["doc_id"]] or "").translate(lower))
+
+        def places(template):
+            phrase = template.phrase.split()
+            return [i for i in range(len(plain)) if plain[i : i + len(phrase)] == phrase]
+
+        stated = {t.label: places(t) for t in licenses.STATEMENTS}
+        starts = sorted(i for found in stated.values() for i in found)
+        assert (row["n_words"], row["n_notices"]) == (len(plain), len(starts))
+        assert (row["first_word"], row["last_word"]) == ((starts[0], starts[-1]) if starts else (None, None))
+        assert row["statement_labels"] == ",".join(sorted(label for label, found in stated.items() if found))
+        named = {t.label for t in (*licenses.STATEMENTS, *licenses.NOTICES, *more) if places(t)}
+        assert row["labels"] == ",".join(sorted(named)) and (row["score"] > 0) == bool(named) and row["score"] <= 1
+
+
 #: Made-up pages and their main text: misleading names, left-out end tags, adverts in a line, hidden text.
 LONG = " ".join(["The boats came home late."] * 8)
 ODD_PAGES = {

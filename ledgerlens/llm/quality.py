@@ -16,14 +16,23 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.frames import without
 
-#: Phrases of page furniture; a line that holds one and is short is no prose.
+#: Phrases of page furniture in English, German, French and Spanish; a line that holds one and is short is no prose.
 BOILERPLATE = (
     "accept all cookies", "all rights reserved", "click here", "cookie policy", "cookie settings",
     "enable javascript", "javascript is disabled", "log in to", "privacy policy", "read more",
     "share on facebook", "share this", "sign up for", "skip to content", "subscribe to our",
     "terms of service", "terms of use", "we use cookies",
+    "alle cookies akzeptieren", "alle rechte vorbehalten", "auf facebook teilen", "cookie-einstellungen",
+    "datenschutzerklärung", "hier klicken", "javascript aktivieren", "newsletter abonnieren", "nutzungsbedingungen",
+    "wir verwenden cookies", "zum inhalt springen",
+    "accepter tous les cookies", "activer javascript", "aller au contenu", "cliquez ici", "conditions générales",
+    "lire la suite", "nous utilisons des cookies", "paramètres des cookies", "partager sur facebook",
+    "politique de confidentialité", "tous droits réservés",
+    "aceptar todas las cookies", "activar javascript", "compartir en facebook", "condiciones de uso",
+    "configuración de cookies", "haga clic aquí", "ir al contenido", "leer más", "política de privacidad",
+    "todos los derechos reservados", "utilizamos cookies",
 )
-_BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)), re.IGNORECASE | re.ASCII)
+_SENTENCE_MARKS = re.compile(r"[.!?…:;,。！？、，]")
 _SEPARATORS = re.compile(r"(?:^|\s)[|»›>•·/]+(?=\s|$)")
 _MARKS = re.compile(r"[#*$%&|<>{}\\^~=_]|[!?]{2,}")
 _SPACES, _SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
@@ -37,12 +46,16 @@ class LineRules:
 
     ``marks`` and ``separators`` are the shares of a line's words that may carry symbols or
     stand between separators. ``boilerplate_words`` is the length up to which a line with a
-    boilerplate phrase is removed. ``lost`` is the share of words that a document may lose.
+    boilerplate phrase is removed. A menu is a line of ``menu_words`` or more words, all of them
+    capitalised, or as many neighbouring lines of ``label_words`` words at most, without any
+    punctuation. ``lost`` is the share of words that a document may lose.
     """
 
     marks: float = 0.3
     separators: float = 0.3
     boilerplate_words: int = 30
+    menu_words: int = 3
+    label_words: int = 3
     lost: float = 0.5
 
 
@@ -50,8 +63,29 @@ def line_passes(line: str, words: int, rules: LineRules) -> bool:
     """Whether a line of ``words`` words reads like text."""
     punctuation = len(_MARKS.findall(line)) <= rules.marks * words
     navigation = len(_SEPARATORS.findall(line)) <= rules.separators * words
-    boilerplate = words <= rules.boilerplate_words and _BOILERPLATE.search(line) is not None
-    return punctuation and navigation and not boilerplate
+    if not (punctuation and navigation) or words > rules.boilerplate_words:
+        return punctuation and navigation
+    lower = line.lower()
+    return not any(phrase in lower for phrase in BOILERPLATE)
+
+
+def menus(lines: list[str], rules: LineRules) -> set[int]:
+    """The numbers of the lines that are menus by their shape, whatever their language."""
+    found: set[int] = set()
+    labels: list[int] = []
+    for number, line in enumerate(lines):
+        if not line or line.isspace():
+            continue
+        words = [] if _SENTENCE_MARKS.search(line) else line.split()
+        if len(words) >= rules.menu_words and all(w[0].isupper() for w in words):
+            found.add(number)
+        if 0 < len(words) <= rules.label_words:
+            labels.append(number)
+            continue
+        if len(labels) >= rules.menu_words:
+            found.update(labels)
+        labels = []
+    return found.union(labels) if len(labels) >= rules.menu_words else found
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -73,12 +107,14 @@ def measure(text: str, rules: LineRules) -> tuple[int, int, int, int, int, int,
     words = text.encode().split()
     seen: set[str] = set()
     kept, repeats, lost = [], 0, 0
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    navigation = menus(lines, rules)
+    for number, line in enumerate(lines):
         count = len(line.encode().split())
         if count:
             repeats += line in seen
             seen.add(line)
-            if not line_passes(line, count, rules):
+            if number in navigation or not line_passes(line, count, rules):
                 lost += count
                 continue
         kept.append(line)

@@ -166,6 +166,16 @@ def test_quality_counts_and_verdicts(docs):
     assert not quality.line_passes("We use cookies on this site.", 6, rules)
 
 
+def test_menus_and_notices_are_removed_in_every_language():
+    # Made-up lines: menus side by side and one below the other, notices, and prose with headings.
+    prose = ["Der alte Hafen", "Als die ersten Boote kamen, war es still.", "", "Zwei Tage später", "Niemand sprach", "Alle warteten."]
+    furniture = ["Home News Sport Contact", "Startseite", "", "Nachrichten", "Über uns", "Alle Rechte vorbehalten.", "© Tous DROITS RÉSERVÉS", "Leer más"]
+    for lines in (furniture + prose, prose + furniture):
+        *_, lost, clean = quality.measure("\n".join(lines), quality.LineRules())
+        assert [x for x in clean.split("\n") if x] == [x for x in prose if x]
+        assert lost == sum(len(x.split()) for x in furniture)
+
+
 def test_licences_are_found_where_they_stand(spark):
     texts = ["x under the MIT license; under the mit License", "GNU General Public License, version 3", "license mit the under", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

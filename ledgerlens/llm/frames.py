@@ -28,6 +28,15 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_totals(rows: DataFrame, totals: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``totals``, an aggregation of them by ``keys``.
+
+    The totals are written first. Joined as they are, they would keep their partitioning, and
+    Spark could not split a key that holds a large part of all rows.
+    """
+    return rows.join(staged(totals), keys, how)
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices start, start + 1, ... of every stretch, one stretch after the other."""
     ends = np.cumsum(lengths)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerlens.llm.bwt import BLOCK_BYTES, repeated_starts
-from ledgerlens.llm.frames import slices, staged, without
+from ledgerlens.llm.frames import slices, staged, with_totals, without
 
 #: String starts that are hashed in one go; a position among them takes the low bits of a key.
 _CHUNK, _LOW = 1 << 16, np.uint64((1 << 17) - 1)
@@ -143,7 +143,7 @@ def repeated_spans(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     sample = F.min(F.struct("doc", "body", "start", "size")).alias("sample")
     kinds = cut.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), sample)
     shared = kinds.groupBy("anchor").agg(F.sum("copies").alias("total"), F.sum(F.col("sample.size") + 1).alias("bytes")).where("total > 1")
-    kinds = kinds.join(shared, "anchor").select("anchor", "digest", "copies", "bytes", "sample.*")
+    kinds = with_totals(kinds, shared, ["anchor"]).select("anchor", "digest", "copies", "bytes", "sample.*")
     text = F.expr("substring(text, CAST(start AS INT) + 1, size)").alias("text")
     # Written once, so that the texts are shuffled once for small and large groups together.
     kinds = staged(texts.drop("copies").join(kinds, ["doc", "body"]).select("anchor", "digest", "copies", text, "bytes"))

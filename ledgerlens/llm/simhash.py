@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.frames import staged
+from ledgerlens.llm.frames import staged, with_totals
 
 #: Fingerprints of one bucket that are compared with one another; larger ones are dealt out anew.
 BUCKET = 2048
@@ -128,13 +128,14 @@ def near_links(values: DataFrame, radius: int) -> DataFrame:
         keys = [F.xxhash64("table", "key", F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) * (m >> 63)))) for m in family]
         rows = rows.select(F.posexplode(F.array(*keys)).alias("table", "key"), "fingerprint")
         sizes = rows.groupBy("table", "key").agg(F.count("*").alias("size")).where("size > 1")
-        rows = staged(rows.join(sizes, ["table", "key"]))
+        rows = staged(with_totals(rows, sizes, ["table", "key"]))
         buckets = rows.where(F.col("size") <= BUCKET).drop("size").repartition("table", "key")
         links = buckets.sortWithinPartitions("table", "key").mapInArrow(_links(radius), "a long, b long")
         found = links if found is None else found.union(links)
         rows, seed = rows.where(F.col("size") > BUCKET).drop("size"), seed + 1
         if rows.isEmpty():
-            return found.distinct()
+            # Written, as the search for components reads the links several times.
+            return staged(found.distinct())
 
 
 def near_duplicates(
@@ -158,8 +159,7 @@ def near_duplicates(
     classes = rows.groupBy("fingerprint").agg(F.min(id_column).alias("smallest"))
     reached = components(near_links(classes, radius)).select(F.col("a").alias("fingerprint"), F.col("b").alias("root"))
     classes = classes.join(reached, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    # Written out, so that Spark can split the join where one component holds very many classes.
-    lowest = staged(classes.groupBy("root").agg(F.min("smallest").alias("component_id")))
-    classes = classes.join(lowest, "root").select("fingerprint", "component_id")
+    lowest = classes.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    classes = with_totals(classes, lowest, ["root"]).select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return rows.join(classes, "fingerprint").select(id_column, digits.alias("fingerprint"), "component_id")

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import staged, work_folder
+from ledgerlens.llm.frames import staged, with_totals, work_folder
 
 #: Bytes of records in one frame, and of compressed frames in one bundle, before the next begins.
 FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 256 << 20
@@ -127,7 +127,7 @@ def write_archives(
     rows = rows.withColumn("digest", F.sha1("html"))
     largest = rows.where(F.octet_length("html") >= revisit_bytes).groupBy("digest").agg(F.max("page").alias("first"), F.count("*").alias("copies"))
     largest = largest.where("copies > 1 AND first IS NOT NULL").drop("copies")
-    rows = rows.join(largest, "digest", "left")
+    rows = with_totals(rows, largest, ["digest"], "left")
     again = F.when(~F.col("first").eqNullSafe(F.col("page")), F.col("first"))
     rows = rows.select("page", "url", F.encode("html", "UTF-8").alias("html"), "digest", again.alias("refers_to"))
 

@@ -147,6 +147,23 @@ def city_report_history(kpi_history: DataFrame) -> DataFrame:
                       "yd_new", "mtd_new")
 
 
+def monthly_city_report(scoped: DataFrame, home_city: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """The city report at the end of each month that the ledger spans, the last day included.
+
+    Month to date is the whole month and yesterday its last day. Months without rows are there
+    too, with zeros.
+    """
+    day = F.col("ordered_at").cast("date")
+    rows = scoped.filter("ordered_at IS NOT NULL").withColumn("as_of", F.last_day(day))
+    stats = manager_stats(rows, ["manager_name", "as_of"],
+                          {"mtd": F.lit(True), "yd": day == F.col("as_of")}, cfg)
+    first, last = scoped.agg(F.min(F.trunc(day, "month")), F.max(F.trunc(day, "month"))).first()
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    grid = home_city.withColumn("as_of", F.explode(F.transform(months, F.last_day)))
+    kpis = grid.join(stats, ["manager_name", "as_of"], "left").na.fill(0)
+    return city_report_history(kpis).withColumnRenamed("as_of", "month_end")
+
+
 def referrer_report_history(scoped: DataFrame, cfg: ReportConfig, first: dt.date,
                             last: dt.date) -> DataFrame:
     """The referrer report for every report date in [first, last].

@@ -310,33 +310,38 @@ def latest_per_order(rows: DataFrame, columns: tuple[str, ...] = ENRICHED_COLUMN
     return best.select(*[F.col(f"best.{c}").alias(c) for c in columns])
 
 
-def order_state(enriched: DataFrame, cfg: ReportConfig,
-                columns: tuple[str, ...] = LEDGER_COLUMNS) -> DataFrame:
+def order_state(enriched: DataFrame, cfg: ReportConfig, columns: tuple[str, ...] = LEDGER_COLUMNS,
+                keys: tuple[str, ...] = ("order_id",)) -> DataFrame:
     """Per order: its row count, its only candidate that is not a clean adjustment, and the
     newest row if it is an override order.
 
     One aggregation keyed by `order_id`, combined map-side, so every order costs one row
-    of state however many rows it has. `lone` matters only when the count is 1.
+    of state however many rows it has. `lone` matters only when the count is 1. With further
+    `keys`, the state is that of each of the order's parts.
     """
     clean = F.coalesce(clean_adjustment(cfg), F.lit(False))
     is_override = override_predicate("order_id", cfg)
     return (enriched.filter(F.col("order_id").isNotNull())
-            .groupBy("order_id").agg(
+            .groupBy(*keys).agg(
                 F.count(F.lit(1)).alias("n"),
                 F.max(F.when(~is_override & ~clean, F.struct(*columns))).alias("lone"),
                 F.max(F.when(is_override, latest_key(ENRICHED_COLUMNS))).alias("latest")))
 
 
-def kept_order_row(state: DataFrame, cfg: ReportConfig,
-                   columns: tuple[str, ...] = LEDGER_COLUMNS) -> DataFrame:
-    """(order_id, row): the row an order keeps besides its clean adjustments, else NULL.
+def kept_row(cfg: ReportConfig, columns: tuple[str, ...] = LEDGER_COLUMNS) -> Column:
+    """From an order's state: the row it keeps besides its clean adjustments, else NULL.
 
     An override order keeps its newest row; a regular order of one row keeps that row.
     """
     latest_row = F.struct(*[F.col(f"latest.{c}").alias(c) for c in columns])
-    row = (F.when(override_predicate("order_id", cfg), latest_row)
-           .when(F.col("n") == 1, F.col("lone")))
-    return state.select("order_id", row.alias("row"))
+    return (F.when(override_predicate("order_id", cfg), latest_row)
+            .when(F.col("n") == 1, F.col("lone")))
+
+
+def kept_order_row(state: DataFrame, cfg: ReportConfig,
+                   columns: tuple[str, ...] = LEDGER_COLUMNS) -> DataFrame:
+    """(order_id, row): the kept row of each order's state."""
+    return state.select("order_id", kept_row(cfg, columns).alias("row"))
 
 
 def clean_regular_rows(enriched: DataFrame, cfg: ReportConfig) -> DataFrame:

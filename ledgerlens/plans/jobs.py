@@ -16,7 +16,7 @@ from ledgerlens.operators import chains as CH
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import metrics as M
 from ledgerlens.operators import history as H
-from ledgerlens.operators import movements, rewards, survivors
+from ledgerlens.operators import acquired, ledger_history, movements, rewards, survivors
 from ledgerlens.plans.backfill import backfill
 from ledgerlens.plans.reports import (
     ReportPlan,
@@ -30,7 +30,8 @@ from ledgerlens.plans.settlement import settle
 from ledgerlens.sources.sinks import read_report
 from ledgerlens.streaming import metrics as SM
 from ledgerlens.streaming.reconcile import StreamLayout, run_reconciliation
-from ledgerlens.schemas import LEDGER_COLUMNS
+from ledgerlens.streaming.history import update_history
+from ledgerlens.schemas import LEDGER_COLUMNS, REPORT_COLUMNS
 from ledgerlens.sources.tables import check_values, scan_tables
 
 
@@ -278,6 +279,37 @@ def city_acquisition_cost_job(spark: SparkSession, location: str,
     return rewards.city_acquisition_cost(scan_tables(spark, location), cfg)
 
 
+# --- History and acquisitions over time -----------------------------------------------------
+
+def reconciled_ledger_history_job(spark: SparkSession, location: str,
+                                  cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Bring the stored history up to date: every row the reconciled ledger held, and until when."""
+    root = output_root(spark, "reconciled_ledger_history", f"{STATE_VERSION}|{location}|{cfg!r}")
+    source = f"{location.rstrip('/')}/reward_ledger*.parquet"
+    return update_history(scan_tables(spark, location), source, root, cfg).read(spark, "history")
+
+
+def orders_credited_repeatedly_job(spark: SparkSession, location: str,
+                                   cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Orders that the month-end reports count as an acquisition in more than one month."""
+    p = plan_for(spark, location, cfg)
+    history = ledger_history.ledger_history(p.enriched, cfg, REPORT_COLUMNS)
+    return ledger_history.orders_credited_repeatedly(history, p.tables.city_settings, cfg)
+
+
+def acquired_order_survival_job(spark: SparkSession, location: str,
+                                cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Per manager: the share of acquired orders not yet cancelled after each number of days."""
+    return acquired.acquired_order_survival(scan_tables(spark, location), cfg)
+
+
+def existing_customer_acquisitions_job(spark: SparkSession, location: str,
+                                       cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """Acquisitions of customers who had ordered before, perhaps under another account."""
+    p = plan_for(spark, location, cfg)
+    return acquired.existing_customer_acquisitions(p.tables, p.report_rows, cfg)
+
+
 # --- Reports ------------------------------------------------------------------------------
 
 def city_report_job(spark: SparkSession, location: str,
@@ -423,6 +455,13 @@ def city_report_history_job(spark: SparkSession, location: str,
     return H.city_report_history(manager_kpi_history_job(spark, location, cfg))
 
 
+def monthly_city_report_job(spark: SparkSession, location: str,
+                            cfg: ReportConfig = PROGRAMME) -> DataFrame:
+    """The city report at each month end that the ledger spans."""
+    p = plan_for(spark, location, cfg)
+    return H.monthly_city_report(p.report_rows, p.home_city, cfg)
+
+
 def report_backfill_job(spark: SparkSession, location: str,
                         cfg: ReportConfig = PROGRAMME) -> DataFrame:
     """Daily reports for every date of the report month and the month before it."""

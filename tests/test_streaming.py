@@ -142,3 +142,35 @@ def test_reports_of_a_kept_ledger_equal_those_of_all_history(spark, streamed, sc
     for report in ("city_report", "manager_report", "referrer_report"):
         assert published_report(spark, scratch_dir + "-kept", report, "20240315").collect() == \
             published_report(spark, scratch_dir + "-whole", report, "20240315").collect()
+
+
+def test_batches_are_joined_with_adaptive_execution(spark, tmp_path, monkeypatch):
+    """A plan fixed for the stream would put all rows of a hot manager into one task."""
+    from ledgerlens.streaming import reconcile
+
+    seen, outcome = [], reconcile.batch_outcome
+
+    def watched(arrived, cfg):
+        seen.append((arrived.reward_ledger.isStreaming,
+                     arrived.reward_ledger.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+        return outcome(arrived, cfg)
+
+    monkeypatch.setattr(reconcile, "batch_outcome", watched)
+    _write_files(spark, GOLDEN_REWARDS, str(tmp_path / "source"), 1)
+    tables, _ = _batch(spark, GOLDEN_REWARDS)
+    run_reconciliation(tables, f"{tmp_path}/source/part*", StreamLayout(str(tmp_path / "state")), CFG)
+    assert seen == [(False, "true")]
+
+
+def test_an_order_whose_sole_row_was_doubled_stays_out(spark, tmp_path):
+    """Invitee i1 is stored twice, so o1 has two rows; a later one doesn't become its only row."""
+    rows = [reward("o1", "r1", "i1", "m1", "2024-03-01 00:00:00"), reward("o2", "r1", "i2", "m1", "2024-03-01 00:00:00"),
+            reward("X1", "r1", "i1", "m1", "2024-03-03 00:00:00")]
+    later = [reward("o1", "r1", "i3", "m1", "2024-03-02 00:00:00"), reward("X1", "r1", "i1", "m1", "2024-03-02 00:00:00")]
+    users = [*GOLDEN_USERS, ("i1", "A", "1"), ("i1", "B", "2")]
+    tables = build_tables(spark, rows + later, users, GOLDEN_REFERRERS, GOLDEN_CITIES)
+    for i, part in enumerate((rows, later)):
+        spark.createDataFrame(part, REWARD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "source" / f"part{i}"))
+    found = run_reconciliation(tables, f"{tmp_path}/source/part*", StreamLayout(str(tmp_path / "state")), CFG, 1).collect()
+    assert normalized_rows(found) == normalized_rows(ReportPlan(tables, CFG).reconciled.collect())
+    assert sorted((r.order_id, r.ordered_at.day) for r in found) == [("X1", 3), ("o2", 1)]

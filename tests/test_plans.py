@@ -9,6 +9,7 @@ from ledgerlens.config import PROGRAMME
 from ledgerlens.operators import audits as A
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import metrics as M
+from ledgerlens.plans import jobs
 from ledgerlens.plans.reports import ReportPlan, city_report, referrer_report
 from ledgerlens.sources.tables import scan_tables
 from tests.conftest import data_path
@@ -96,3 +97,21 @@ def test_reconciliation_joins_nothing_back(spark, tables, scratch_dir):
     tree = text.split("\n\n\n")[0]
     assert "Join" not in tree and "Window" not in tree, tree
     assert "Aggregate" in tree, tree
+
+
+def test_cities_are_looked_up_without_shuffling_the_ledger(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "64k")
+    try:
+        entries = L.ledger_entries(scan_tables(spark, data_path("sf0.01")), PROGRAMME)
+        plan = entries._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_order_rules_read_no_names(spark):
+    for job in (jobs.order_reconciliation_outcomes_job, jobs.orders_credited_repeatedly_job):
+        plan = job(spark, data_path("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "invitee_phone" not in plan and "invitee_name" not in plan

@@ -1,5 +1,7 @@
 """Names looked up last: the same reconciled ledger, from narrower tables."""
 
+from dataclasses import replace
+
 import pytest
 
 from ledgerlens.config import PROGRAMME
@@ -47,3 +49,10 @@ def test_reports_write_only_what_they_read(spark):
     assert plan.report_ledger.columns == list(REPORT_COLUMNS)
     text = plan.manager_kpis._jdf.queryExecution().executedPlan().toString()
     assert "phone" not in text and "adjust_reason" not in text
+
+
+def test_no_task_sorts_all_the_entries_that_it_reads(spark):
+    """Only the entries of override orders are gathered whole; without such orders none are."""
+    tables = scan_tables(spark, data_path("sf0.001"))
+    ledger = survivors.reconciled_ledger(tables, replace(PROGRAMME, override_orders=()))
+    assert "SortAggregate" not in ledger._jdf.queryExecution().executedPlan().toString()

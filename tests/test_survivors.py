@@ -56,3 +56,15 @@ def test_no_task_sorts_all_the_entries_that_it_reads(spark):
     tables = scan_tables(spark, data_path("sf0.001"))
     ledger = survivors.reconciled_ledger(tables, replace(PROGRAMME, override_orders=()))
     assert "SortAggregate" not in ledger._jdf.queryExecution().executedPlan().toString()
+
+
+def test_all_lookups_take_the_users_from_one_table(spark, monkeypatch):
+    reads, materialize = [], survivors.materialize
+
+    def recorded(df):
+        reads.append(any("app_users" in file for file in df.inputFiles()))
+        return materialize(df)
+
+    monkeypatch.setattr(survivors, "materialize", recorded)
+    survivors.reconciled_ledger(scan_tables(spark, data_path("sf0.001")), PROGRAMME)
+    assert sum(reads) == 1

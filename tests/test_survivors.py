@@ -7,6 +7,7 @@ import pytest
 from ledgerlens.config import PROGRAMME
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import survivors
+from ledgerlens.plans import jobs, reports
 from ledgerlens.plans.reports import ReportPlan
 from ledgerlens.schemas import REPORT_COLUMNS
 from ledgerlens.sources.tables import scan_tables
@@ -68,3 +69,17 @@ def test_all_lookups_take_the_users_from_one_table(spark, monkeypatch):
     monkeypatch.setattr(survivors, "materialize", recorded)
     survivors.reconciled_ledger(scan_tables(spark, data_path("sf0.001")), PROGRAMME)
     assert sum(reads) == 1
+
+
+def test_the_export_does_not_write_the_ledger_twice(spark, monkeypatch, scratch_dir):
+    def unexpected(df):
+        raise AssertionError("the ledger is written before it is sorted")
+
+    monkeypatch.setattr(reports, "materialize", unexpected)
+    spark.conf.set("ledgerlens.output.root", scratch_dir)
+    try:
+        times = [r["ordered_at"] for r in jobs.sorted_ledger_export_job(spark, data_path("sf0.001")).collect()]
+    finally:
+        spark.conf.unset("ledgerlens.output.root")
+    known = [t for t in times if t is not None]
+    assert times == [None] * (len(times) - len(known)) + sorted(known)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import ReportConfig
 from ledgerlens.operators import metrics as M
+from ledgerlens.plans import jobs
 from ledgerlens.plans.reports import ReportPlan, daily_run, published_report
+from ledgerlens.schemas import REPORT_COLUMNS
 from ledgerlens.streaming import metrics as SM
 from ledgerlens.streaming.reconcile import StreamLayout, compact, current_reconciled, ledger_state, run_reconciliation
 from ledgerlens.testing import normalized_rows
+from tests.conftest import data_path
 from tests.ledger_rows import (
     GOLDEN_CITIES,
     GOLDEN_REFERRERS,
@@ -174,3 +177,31 @@ def test_an_order_whose_sole_row_was_doubled_stays_out(spark, tmp_path):
     found = run_reconciliation(tables, f"{tmp_path}/source/part*", StreamLayout(str(tmp_path / "state")), CFG, 1).collect()
     assert normalized_rows(found) == normalized_rows(ReportPlan(tables, CFG).reconciled.collect())
     assert sorted((r.order_id, r.ordered_at.day) for r in found) == [("X1", 3), ("o2", 1)]
+
+
+def test_a_ledger_kept_in_fewer_columns_holds_the_same_rows(spark, tmp_path):
+    """Over several batches, a snapshot and rows that come late; invitee i1 is stored twice."""
+    users = [*GOLDEN_USERS, ("i1", "A", "1"), ("i1", "B", "2")]
+    tables = build_tables(spark, GOLDEN_REWARDS + LATER, users, GOLDEN_REFERRERS, GOLDEN_CITIES)
+    src, layout = str(tmp_path / "source"), StreamLayout(str(tmp_path / "state"), REPORT_COLUMNS)
+    _write_files(spark, GOLDEN_REWARDS, src, 2)
+    run_reconciliation(tables, f"{src}/part*", layout, CFG, 1, newer_batches=0)
+    _write_files(spark, LATER, str(tmp_path / "late"), 1)
+    os.rename(tmp_path / "late" / "part000", tmp_path / "source" / "part900")
+    found = run_reconciliation(tables, f"{src}/part*", layout, CFG, 1)
+    want = ReportPlan(tables, CFG).reconciled.select(*REPORT_COLUMNS)
+    assert found.columns == want.columns
+    assert normalized_rows(found.collect()) == normalized_rows(want.collect())
+
+
+@pytest.mark.parametrize("job", [jobs.incremental_report_run_job, jobs.streaming_manager_kpis_job])
+def test_streamed_reports_carry_only_what_they_read(spark, scratch_dir, job):
+    """Wider rows take more memory in every task that sorts them for a join."""
+    spark.conf.set("ledgerlens.output.root", scratch_dir)
+    try:
+        job(spark, data_path("sf0.001"))
+    finally:
+        spark.conf.unset("ledgerlens.output.root")
+    state = f"{scratch_dir}/{job.__name__.removesuffix('_job')}-*"
+    assert spark.read.parquet(f"{state}/kept_adjustments/*").columns == list(REPORT_COLUMNS)
+    assert spark.read.parquet(f"{state}/order_revisions/*").select("row.*").columns == list(REPORT_COLUMNS)

@@ -195,7 +195,7 @@ def test_a_ledger_kept_in_fewer_columns_holds_the_same_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [jobs.incremental_report_run_job, jobs.streaming_manager_kpis_job,
-                                 jobs.streaming_referrer_lifetime_job])
+                                 jobs.streaming_referrer_lifetime_job, jobs.streaming_daily_new_invitees_job])
 def test_streamed_reports_carry_only_what_they_read(spark, scratch_dir, job):
     """Wider rows take more memory in every task that sorts them for a join."""
     spark.conf.set("ledgerlens.output.root", scratch_dir)
